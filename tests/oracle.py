@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -21,7 +22,7 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -29,6 +30,10 @@ def _norm(v):
         v = v.item()
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime) and v.time() == datetime.time(0) and not v.tzinfo:
+        v = "day:" + v.date().isoformat()
+    elif isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        v = "day:" + v.isoformat()
     return v
 
 
@@ -55,6 +60,4 @@ def assert_same(spark_df, sql: str, base: str, rel: float = 1e-9):
                 else:
                     assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (a, b)
             else:
-                if hasattr(x, "date") and hasattr(y, "date") and type(x) is not type(y):
-                    x, y = str(x), str(y)
                 assert x == y, (a, b)
