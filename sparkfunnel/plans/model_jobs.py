@@ -190,3 +190,90 @@ def sample_rows(spark: SparkSession, base: str, n: int = 500) -> DataFrame:
 SAMPLE_ROWS_SQL = _ROWS_SQL + f"""
 SELECT session_id FROM mr ORDER BY {_u_sql('explain')}, session_id LIMIT 500
 """
+
+
+def oversample_minority(spark: SparkSession, base: str) -> DataFrame:
+    """Training rows grown to balanced classes with synthetic minority rows."""
+    from sparkfunnel.config import new_run_dir
+    from sparkfunnel.ml.oversample import smote
+
+    coded = coded_rows(spark, base)
+    split = ft.stratified_split(coded)
+    run = new_run_dir(spark, "oversample_minority")
+    train_path = run + "/train"
+    split.where(F.col("split") == F.lit("train")).drop("split").write.parquet(train_path)
+    train = spark.read.parquet(train_path)
+    return smote(train, work_dir=run)
+
+
+# Trained runs per (Spark application, input folder): scoring and explanation jobs reuse the
+# models saved by the comparison instead of training again in the same application.
+_TRAINED: dict = {}
+
+
+def trained(spark: SparkSession, base: str) -> dict:
+    from sparkfunnel.config import new_run_dir
+    from sparkfunnel.ml.training import compare_models
+
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _TRAINED:
+        run = new_run_dir(spark, "model_comparison")
+        info = compare_models(spark, rows(spark, base), run)
+        info["run"] = run
+        _TRAINED[key] = info
+    return _TRAINED[key]
+
+
+def model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Train logistic, forest and boosted models, cross-validate, test, save the best, and
+    write the comparison table."""
+    from sparkfunnel.sources import read_back, write_table
+
+    info = trained(spark, base)
+    df = spark.createDataFrame(info["results"], "model string, cv_auc double, test_auc double, is_best boolean")
+    path = info["run"] + "/comparison"
+    try:
+        return read_back(spark, path)
+    except Exception:
+        write_table(df.coalesce(1), path)
+        return read_back(spark, path)
+
+
+def _test_scores(spark: SparkSession, base: str, name: str) -> DataFrame:
+    from pyspark.ml import PipelineModel
+
+    from sparkfunnel.ml.models import score
+
+    info = trained(spark, base)
+    test = spark.read.parquet(info["rows"]).where(F.col("split") == F.lit("test"))
+    return score(PipelineModel.load(info["models"][name]), test).select(ft.KEY, ft.LABEL, "p_convert")
+
+
+def train_logistic(spark: SparkSession, base: str) -> DataFrame:
+    """Logistic model on standardised, oversampled training rows: test-row probabilities."""
+    return _test_scores(spark, base, "logistic")
+
+
+def train_forest(spark: SparkSession, base: str) -> DataFrame:
+    """Random forest on oversampled training rows: test-row probabilities."""
+    return _test_scores(spark, base, "forest")
+
+
+def train_boosted(spark: SparkSession, base: str) -> DataFrame:
+    """Boosted trees on oversampled training rows: test-row probabilities."""
+    return _test_scores(spark, base, "boosted")
+
+
+def batch_scoring(spark: SparkSession, base: str) -> DataFrame:
+    """Score every model row with the saved best model; writes the scores table."""
+    from pyspark.ml import PipelineModel
+
+    from sparkfunnel.config import new_run_dir
+    from sparkfunnel.ml.models import score
+    from sparkfunnel.sources import read_back, write_table
+
+    info = trained(spark, base)
+    model = PipelineModel.load(info["models"][info["best"]])
+    scored = score(model, rows(spark, base)).select(ft.KEY, "prediction", "p_convert", "p_dropoff")
+    path = write_table(scored, new_run_dir(spark, "batch_scoring"))
+    return read_back(spark, path)
