@@ -277,3 +277,39 @@ def batch_scoring(spark: SparkSession, base: str) -> DataFrame:
     scored = score(model, rows(spark, base)).select(ft.KEY, "prediction", "p_convert", "p_dropoff")
     path = write_table(scored, new_run_dir(spark, "batch_scoring"))
     return read_back(spark, path)
+
+
+def _explained_model(spark: SparkSession, base: str):
+    """Of the saved forest and boosted models, the higher rounded test AUC (forest on a tie)."""
+    info = trained(spark, base)
+    aucs = {name: test for name, _, test, _ in info["results"]}
+    f, b = aucs.get("forest"), aucs.get("boosted")
+    kind = "boosted" if (b is not None and (f is None or b > f)) else "forest"
+    return info, kind
+
+
+def tree_attributions(spark: SparkSession, base: str, n: int = 500) -> DataFrame:
+    """Exact tree Shapley attributions of the best tree model for the explanation sample."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+
+    from sparkfunnel.ml.attributions import attributions, load_trees
+
+    info, kind = _explained_model(spark, base)
+    trees = load_trees(spark, info["classifiers"][kind], kind)
+    model = PipelineModel.load(info["models"][kind])
+    prep = PipelineModel(stages=model.stages[:-1])
+    sample = ft.sample_rows(rows(spark, base), n)
+    vec = prep.transform(sample).select(ft.KEY, vector_to_array("features").alias("_f"))
+    coded = vec.select(ft.KEY, *[F.col("_f")[i].alias(name) for i, name in enumerate(ft.FEATURES)])
+    return attributions(coded, ft.KEY, ft.FEATURES, trees)
+
+
+def model_explanation(spark: SparkSession, base: str) -> DataFrame:
+    """Mean absolute attribution of each feature over the explanation sample, ranked."""
+    from pyspark.sql import Window
+
+    att = tree_attributions(spark, base)
+    means = att.groupBy("feature").agg(F.avg(F.abs("attribution")).alias("mean_abs_attribution"))
+    w = Window.orderBy(F.desc("mean_abs_attribution"), F.asc("feature"))
+    return means.withColumn("rank", F.row_number().over(w).cast("int"))
