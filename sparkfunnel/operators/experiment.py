@@ -32,7 +32,7 @@ def assign_arms(df: DataFrame, key: str = "session_id", control_share: float = 0
 
 
 def clean_exposures(exposures: DataFrame) -> DataFrame:
-    """One row per (experiment, session) with its arm.
+    """One row per (experiment, session) with its arm and first exposure time.
 
     Arms are trimmed and lower-cased and NULL arms dropped; repeated exposures count once and a
     session seen in both arms of an experiment is dropped.  The data are hash-partitioned by
@@ -40,15 +40,15 @@ def clean_exposures(exposures: DataFrame) -> DataFrame:
     to sessions and that join needs no further exchange on this side.
     """
     arms = exposures.select(
-        "experiment_id", "session_id", normalized("arm").alias("arm")
+        "experiment_id", "session_id", normalized("arm").alias("arm"), "exposed_at"
     ).where(F.col("arm").isNotNull())
     per_session = (
         arms.repartition("session_id")
         .groupBy("session_id", "experiment_id")
-        .agg(F.min("arm").alias("_lo"), F.max("arm").alias("_hi"))
+        .agg(F.min("arm").alias("_lo"), F.max("arm").alias("_hi"), F.min("exposed_at").alias("first_exposed_at"))
         .where(F.col("_lo") == F.col("_hi"))
     )
-    return per_session.select("experiment_id", "session_id", F.col("_lo").alias("ab_group"))
+    return per_session.select("experiment_id", "session_id", F.col("_lo").alias("ab_group"), "first_exposed_at")
 
 
 def exposed_sessions(exposures: DataFrame, current: DataFrame) -> DataFrame:

@@ -384,3 +384,42 @@ SELECT rec::BIGINT AS recovered, n1::BIGINT AS control_sessions, x1::BIGINT AS c
        {_tail_sql('zu')} < (SELECT alpha FROM p) AS significant
 FROM z
 """
+
+
+def experiment_daily_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Running arm totals per experiment by day of first exposure: sessions and conversions
+    exposed up to and including each day, and the running conversion rate, to follow a test
+    as it fills rather than read it once."""
+    from pyspark.sql import Window
+
+    daily = (
+        exposed(spark, base)
+        .groupBy("experiment_id", "ab_group", F.to_date("first_exposed_at").alias("date"))
+        .agg(F.count("*").alias("_n"), F.sum("converted").alias("_x"))
+    )
+    w = Window.partitionBy("experiment_id", "ab_group").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        "experiment_id", "ab_group", "date",
+        F.sum("_n").over(w).cast("long").alias("sessions"),
+        F.sum("_x").over(w).cast("long").alias("conversions"),
+    ).withColumn("conv_rate", F.try_divide(F.col("conversions").cast("double"), F.col("sessions").cast("double")))
+
+
+EXPERIMENT_DAILY_TOTALS_SQL = _EXPOSED_SQL.replace(
+    "SELECT experiment_id, session_id, min(arm) AS ab_group FROM arms",
+    "SELECT experiment_id, session_id, min(arm) AS ab_group, min(first_at) AS first_at FROM arms",
+).replace(
+    "SELECT DISTINCT experiment_id, session_id, lower(trim(arm)) AS arm FROM ab_exposures WHERE arm IS NOT NULL",
+    "SELECT experiment_id, session_id, lower(trim(arm)) AS arm, min(exposed_at) AS first_at FROM ab_exposures "
+    "WHERE arm IS NOT NULL GROUP BY 1, 2, 3",
+).replace(
+    "exposed AS (SELECT o.experiment_id, o.ab_group, c.* FROM",
+    "exposed AS (SELECT o.experiment_id, o.ab_group, o.first_at, c.* FROM",
+) + """,
+daily AS (SELECT experiment_id, ab_group, first_at::DATE AS date, count(*) AS n, sum(converted) AS x FROM exposed GROUP BY 1, 2, 3)
+SELECT experiment_id, ab_group, date,
+       sum(n) OVER w::BIGINT AS sessions, sum(x) OVER w::BIGINT AS conversions,
+       (sum(x) OVER w)::DOUBLE / (sum(n) OVER w) AS conv_rate
+FROM daily
+WINDOW w AS (PARTITION BY experiment_id, ab_group ORDER BY date ROWS UNBOUNDED PRECEDING)
+"""

@@ -318,3 +318,23 @@ SELECT position::INTEGER AS position, column_name, spark_type, rows::BIGINT AS r
     UNION ALL SELECT 19, 'exported_at', 'timestamp_ntz', count(*), count(*) - count(exported_at) FROM session_log
 )
 """
+
+
+def funnel_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """Funnel reach per traffic source (trimmed, lower-cased; NULL sources left out) and
+    each stage's share of the source's sessions: which channels bring buyers, not clicks."""
+    stages = ladder(spark, base)
+    cur = sessions(spark, base, stages).withColumn("utm_source", F.lower(F.trim("utm_source")))
+    reach = fn.funnel_reach(cur.where(F.col("utm_source").isNotNull()), stages, ["utm_source"])
+    return reach.select("utm_source", "stage", "users", fn.pct("users", "group_sessions").alias("overall_conv"))
+
+
+FUNNEL_BY_SOURCE_SQL = _W + """,
+c AS (SELECT * REPLACE (lower(trim(utm_source)) AS utm_source) FROM cur WHERE utm_source IS NOT NULL),
+d AS (SELECT utm_source, count(*) AS n FROM c GROUP BY 1)
+SELECT d.utm_source, f.stage,
+       (SELECT count(*) FROM c WHERE c.utm_source = d.utm_source AND c.step_idx >= f.step_idx)::BIGINT AS users,
+       round_even((SELECT count(*) FROM c WHERE c.utm_source = d.utm_source AND c.step_idx >= f.step_idx)::DOUBLE
+                  / d.n * 100 * 100, 0) / 100 AS overall_conv
+FROM d CROSS JOIN funnel_steps f
+"""

@@ -208,7 +208,7 @@ def rfm_quantile_edges(spark: SparkSession, base: str) -> DataFrame:
     n = metrics.count()
     rows = []
     for metric in ("recency", "monetary"):
-        for k, e in enumerate(rfm.quintile_edges(metrics, metric, n), start=1):
+        for k, e in enumerate(rfm.quintile_edges(metrics, metric, n, few_values=metric == "recency"), start=1):
             rows.append((metric, k, e))
     return spark.createDataFrame(rows, "metric string, k int, edge double")
 
