@@ -38,15 +38,25 @@ def with_stage(df: DataFrame, ladder: Ladder, stage_col: str = "exited_at") -> D
     return df.withColumn(stage_col, norm).withColumn("step_idx", ladder.stage_index(F.col(stage_col)))
 
 
-def current_sessions(session_log: DataFrame, ladder: Ladder, normalize_device: bool = True) -> DataFrame:
+def current_sessions(session_log: DataFrame, ladder: Ladder, normalize_device: bool = True,
+                     columns=None) -> DataFrame:
     """Current sessions: the latest export of each session whose last stage is a known stage.
 
     ``exited_at`` is trimmed and lower-cased and ``step_idx`` added; ``device`` is normalised
     the same way when asked.  Sessions whose latest ``exited_at`` is NULL or unknown are left
     out (see :func:`split_valid` to keep them aside).
+
+    ``columns`` names the columns the caller needs besides the key, export time and stage.
+    Selecting them before the aggregate matters: the latest row is carried as one struct,
+    and Spark cannot prune struct fields through an aggregate, so without it the scan
+    would read every column of the export.
     """
+    if columns is not None:
+        keep = ["session_id", "exported_at", "exited_at"]
+        keep += [c for c in columns if c not in keep]
+        session_log = session_log.select(*keep)
     cur = with_stage(latest_exports(session_log), ladder).where(F.col("step_idx").isNotNull())
-    if normalize_device:
+    if normalize_device and "device" in cur.columns:
         cur = cur.withColumn("device", normalized("device"))
     return cur
 

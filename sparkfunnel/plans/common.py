@@ -13,10 +13,11 @@ def ladder(spark: SparkSession, base: str) -> Ladder:
     return Ladder.from_table(read_funnel_steps(spark, base))
 
 
-def sessions(spark: SparkSession, base: str, stages: Ladder | None = None) -> DataFrame:
-    """Current sessions with normalised ``exited_at`` and ``device`` and their ``step_idx``."""
+def sessions(spark: SparkSession, base: str, stages: Ladder | None = None, columns=None) -> DataFrame:
+    """Current sessions with normalised ``exited_at`` and ``device`` and their ``step_idx``;
+    ``columns`` limits the other columns read (all when None)."""
     stages = stages or ladder(spark, base)
-    return current_sessions(read_session_log(spark, base), stages)
+    return current_sessions(read_session_log(spark, base), stages, columns=columns)
 
 
 # DuckDB form of the current sessions, shared by the reference SQL of the jobs below.

@@ -30,7 +30,8 @@ def _alpha_of(params: dict):
 
 
 def exposed(spark: SparkSession, base: str) -> DataFrame:
-    return ex.exposed_sessions(read_ab_exposures(spark, base), sessions(spark, base))
+    cur = sessions(spark, base, columns=["device", "converted", "order_value"])
+    return ex.exposed_sessions(read_ab_exposures(spark, base), cur)
 
 
 def arm_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -248,7 +249,7 @@ FROM rates
 def funnel_by_arm(spark: SparkSession, base: str) -> DataFrame:
     """Funnel reach per experiment arm."""
     stages = ladder(spark, base)
-    df = ex.exposed_sessions(read_ab_exposures(spark, base), sessions(spark, base, stages))
+    df = ex.exposed_sessions(read_ab_exposures(spark, base), sessions(spark, base, stages, []))
     reach = fn.funnel_reach(df, stages, ["experiment_id", "ab_group"])
     return reach.select("experiment_id", "ab_group", "stage", "users",
                         fn.pct("users", "group_sessions").alias("overall_conv"))
@@ -267,7 +268,7 @@ FROM g CROSS JOIN funnel_steps f
 
 def assign_arms(spark: SparkSession, base: str) -> DataFrame:
     """A stand-in arm for every current session from a keyed hash, half and half."""
-    return ex.assign_arms(sessions(spark, base).select("session_id"), "session_id", 0.5)
+    return ex.assign_arms(sessions(spark, base, columns=[]).select("session_id"), "session_id", 0.5)
 
 
 ASSIGN_ARMS_SQL = "WITH " + CURRENT_SESSIONS_SQL + """
@@ -282,7 +283,7 @@ def sample_fraction(spark: SparkSession, base: str, stage: str = "product_detail
                     reason: str = "forced_login", fraction: float = 0.22) -> DataFrame:
     """Exactly ``rint(fraction * m)`` of the ``m`` current sessions lost at ``stage`` for
     ``reason``, chosen by keyed hash without replacement."""
-    cur = sessions(spark, base)
+    cur = sessions(spark, base, columns=["exit_reason"])
     match = cur.where((F.col("exited_at") == F.lit(stage)) & (F.col("exit_reason") == F.lit(reason)))
     return keyed_sample_exact(match.select("session_id"), "session_id", "sample", fraction)
 
@@ -301,7 +302,8 @@ SELECT session_id FROM r WHERE rn <= round_even(0.22 * n, 0)
 def _whatif(spark: SparkSession, base: str, experiment_id: int = WHATIF_EXPERIMENT):
     stages = ladder(spark, base)
     params = experiment_params(spark, base)[experiment_id]
-    cur = ex.assign_arms(sessions(spark, base, stages), "session_id", params["control_share"])
+    cols = ["exit_reason", "converted", "order_value", "cart_value"]
+    cur = ex.assign_arms(sessions(spark, base, stages, cols), "session_id", params["control_share"])
     out = ex.recover_targets(
         cur, params["target_stage"], params["target_reason"], params["expected_recovery"], stages.last_stage
     )

@@ -17,7 +17,7 @@ _W = "WITH " + CURRENT_SESSIONS_SQL
 def funnel_report(spark: SparkSession, base: str) -> DataFrame:
     """Sessions reaching each stage with losses and conversion %; writes the funnel table."""
     stages = ladder(spark, base)
-    reach = fn.funnel_reach(sessions(spark, base, stages), stages).drop("group_sessions")
+    reach = fn.funnel_reach(sessions(spark, base, stages, []), stages).drop("group_sessions")
     summary = fn.funnel_summary(reach).select(
         "step_idx", "stage", "users", "drop_off", "drop_off_pct", "stage_conv_pct", "overall_conv"
     )
@@ -46,7 +46,7 @@ FROM w
 def dashboard_kpis(spark: SparkSession, base: str) -> DataFrame:
     """One headline row for the dashboard; writes the headline table."""
     stages = ladder(spark, base)
-    row = fn.headline_kpis(sessions(spark, base, stages), stages)
+    row = fn.headline_kpis(sessions(spark, base, stages, ["exit_reason"]), stages)
     path = write_table(row.coalesce(1), new_run_dir(spark, "dashboard_kpis"))
     return read_back(spark, path)
 
@@ -85,7 +85,7 @@ def sessions_reaching_stage(spark: SparkSession, base: str, stage: str = "add_to
     """Current sessions that reached ``stage`` or a later one."""
     stages = ladder(spark, base)
     i = stages.index_of(stage)
-    return sessions(spark, base, stages).where(F.col("step_idx") >= F.lit(i)).select("session_id", "exited_at")
+    return sessions(spark, base, stages, []).where(F.col("step_idx") >= F.lit(i)).select("session_id", "exited_at")
 
 
 SESSIONS_REACHING_STAGE_SQL = _W + """
@@ -98,7 +98,7 @@ def exit_reasons(spark: SparkSession, base: str, stage: str = "product_detail")
     """Exit reason counts of current sessions that left the funnel at ``stage``."""
     stages = ladder(spark, base)
     stages.index_of(stage)
-    return fn.exit_reason_counts(sessions(spark, base, stages), stage)
+    return fn.exit_reason_counts(sessions(spark, base, stages, ["exit_reason"]), stage)
 
 
 EXIT_REASONS_SQL = _W + """
@@ -110,7 +110,7 @@ WHERE exited_at = 'product_detail' AND exit_reason IS NOT NULL GROUP BY 1
 def top_reasons_by_stage(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequent exit reasons at every stage except the last."""
     stages = ladder(spark, base)
-    return fn.top_reasons_by_stage(sessions(spark, base, stages), stages, k)
+    return fn.top_reasons_by_stage(sessions(spark, base, stages, ["exit_reason"]), stages, k)
 
 
 TOP_REASONS_BY_STAGE_SQL = _W + """
@@ -126,7 +126,7 @@ SELECT stage, rank::INTEGER AS rank, exit_reason, sessions FROM (
 
 def conversion_by_device(spark: SparkSession, base: str) -> DataFrame:
     """Sessions, conversions and conversion % per device."""
-    return fn.conversion_by(sessions(spark, base), "device").select(
+    return fn.conversion_by(sessions(spark, base, columns=["device", "converted"]), "device").select(
         "device", "conversions", "sessions", "conv_rate"
     )
 
@@ -140,7 +140,7 @@ FROM cur WHERE device IS NOT NULL GROUP BY 1
 
 def hourly_dropoff(spark: SparkSession, base: str) -> DataFrame:
     """Non-converting share of sessions per hour of day."""
-    return fn.hourly_dropoff(sessions(spark, base)).select("hour", "sessions", "conversions", "drop_rate")
+    return fn.hourly_dropoff(sessions(spark, base, columns=["hour", "converted"])).select("hour", "sessions", "conversions", "drop_rate")
 
 
 HOURLY_DROPOFF_SQL = _W + """
@@ -152,7 +152,7 @@ FROM cur WHERE hour IS NOT NULL GROUP BY 1
 
 def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
     """Session volume and conversion % per calendar month."""
-    return fn.monthly_trend(sessions(spark, base)).select("month", "sessions", "conversions", "conv_rate")
+    return fn.monthly_trend(sessions(spark, base, columns=["month", "converted"])).select("month", "sessions", "conversions", "conv_rate")
 
 
 MONTHLY_TREND_SQL = _W + """
@@ -164,7 +164,7 @@ FROM cur WHERE month IS NOT NULL GROUP BY 1
 
 def class_balance(spark: SparkSession, base: str) -> DataFrame:
     """Share of converted and non-converted current sessions."""
-    return fn.class_balance(sessions(spark, base)).select("converted", "sessions", "proportion")
+    return fn.class_balance(sessions(spark, base, columns=["converted"])).select("converted", "sessions", "proportion")
 
 
 CLASS_BALANCE_SQL = _W + """
@@ -177,7 +177,7 @@ FROM cur GROUP BY 1
 def stage_criticality(spark: SparkSession, base: str, high: float = 30.0, critical: float = 40.0) -> DataFrame:
     """Transitions ranked by loss and tagged normal, high or critical."""
     stages = ladder(spark, base)
-    return fn.stage_criticality(sessions(spark, base, stages), stages, high, critical)
+    return fn.stage_criticality(sessions(spark, base, stages, []), stages, high, critical)
 
 
 STAGE_CRITICALITY_SQL = _W + """,
@@ -197,7 +197,7 @@ FROM loss
 
 def dropoff_by_load_time(spark: SparkSession, base: str, threshold: float = 4.0) -> DataFrame:
     """Non-conversion % of slow-loading sessions (over ``threshold`` s) against the rest."""
-    return fn.dropoff_by_threshold(sessions(spark, base), "load_time_s", threshold)
+    return fn.dropoff_by_threshold(sessions(spark, base, columns=["load_time_s", "converted"]), "load_time_s", threshold)
 
 
 DROPOFF_BY_LOAD_TIME_SQL = _W + """,
@@ -217,7 +217,7 @@ FROM r
 def funnel_by_device(spark: SparkSession, base: str) -> DataFrame:
     """Sessions reaching each stage per device and their share of the device's sessions."""
     stages = ladder(spark, base)
-    cur = sessions(spark, base, stages).where(F.col("device").isNotNull())
+    cur = sessions(spark, base, stages, ["device"]).where(F.col("device").isNotNull())
     reach = fn.funnel_reach(cur, stages, ["device"])
     return reach.select("device", "stage", "users", fn.pct("users", "group_sessions").alias("overall_conv"))
 
@@ -234,7 +234,7 @@ FROM d CROSS JOIN funnel_steps f
 
 def conversion_by_segments(spark: SparkSession, base: str) -> DataFrame:
     """Conversion by device, traffic source, price range and overall, in one grouped result."""
-    cur = sessions(spark, base).withColumn("utm_source", F.lower(F.trim("utm_source")))
+    cur = sessions(spark, base, columns=["device", "utm_source", "price_range", "converted"]).withColumn("utm_source", F.lower(F.trim("utm_source")))
     return fn.conversion_by_segments(cur, ["device", "utm_source", "price_range"]).select(
         "dimension", "value", "sessions", "conversions", "conv_rate"
     )
@@ -262,7 +262,7 @@ def approx_cart_value_quantiles(spark: SparkSession, base: str, accuracy: int =
     """
     q = F.percentile_approx("cart_value", [0.1, 0.5, 0.9], accuracy)
     return (
-        sessions(spark, base)
+        sessions(spark, base, columns=["device", "cart_value"])
         .where(F.col("device").isNotNull())
         .groupBy("device")
         .agg(F.count("*").alias("sessions"), q.alias("q"))
@@ -324,7 +324,7 @@ def funnel_by_source(spark: SparkSession, base: str) -> DataFrame:
     """Funnel reach per traffic source (trimmed, lower-cased; NULL sources left out) and
     each stage's share of the source's sessions: which channels bring buyers, not clicks."""
     stages = ladder(spark, base)
-    cur = sessions(spark, base, stages).withColumn("utm_source", F.lower(F.trim("utm_source")))
+    cur = sessions(spark, base, stages, ["utm_source"]).withColumn("utm_source", F.lower(F.trim("utm_source")))
     reach = fn.funnel_reach(cur.where(F.col("utm_source").isNotNull()), stages, ["utm_source"])
     return reach.select("utm_source", "stage", "users", fn.pct("users", "group_sessions").alias("overall_conv"))
 

@@ -16,7 +16,7 @@ FIXED_CUT = 3
 
 def rows(spark: SparkSession, base: str) -> DataFrame:
     """Model rows: current sessions with a known load time."""
-    return ft.model_rows(sessions(spark, base))
+    return ft.model_rows(sessions(spark, base, columns=ft.FEATURES + [ft.LABEL]))
 
 
 def coded_rows(spark: SparkSession, base: str) -> DataFrame:

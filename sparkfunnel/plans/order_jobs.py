@@ -131,7 +131,7 @@ FROM ret GROUP BY c
 
 def session_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     """Cohort retention from current sessions, shoppers as entity, first session month as cohort."""
-    cur = sessions(spark, base)
+    cur = sessions(spark, base, columns=["shopper_id", "date", "converted"])
     months = co.entity_months(cur, "shopper_id", "date")
     ret = co.cohort_retention(co.cohort_counts(months))
     return ret.select(co.month_text("cohort_idx").alias("cohort_month"), "period_number", "retention")

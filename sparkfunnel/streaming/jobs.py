@@ -133,7 +133,7 @@ def run_exposure_stream(spark: SparkSession, source: str, current: DataFrame, wo
 
 def streaming_exposure_counts(spark: SparkSession, base: str) -> DataFrame:
     """Live arm totals per experiment from the exposure log read as a stream."""
-    return run_exposure_stream(spark, runner.table_stream_path(base, "ab_exposures"), sessions(spark, base),
+    return run_exposure_stream(spark, runner.table_stream_path(base, "ab_exposures"), sessions(spark, base, columns=["converted"]),
                                new_run_dir(spark, "streaming_exposure_counts"))
 
 
