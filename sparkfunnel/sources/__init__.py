@@ -5,6 +5,7 @@ from sparkfunnel.sources.readers import (
     read_experiments,
     read_funnel_steps,
     read_session_log,
+    read_sessions_csv,
     read_shop_orders,
     read_site_events,
     read_table,
@@ -18,6 +19,7 @@ __all__ = [
     "read_experiments",
     "read_funnel_steps",
     "read_session_log",
+    "read_sessions_csv",
     "read_shop_orders",
     "read_site_events",
     "read_table",

@@ -45,3 +45,17 @@ def read_experiments(spark: SparkSession, base: str) -> DataFrame:
 
 def read_funnel_steps(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "funnel_steps")
+
+
+def read_sessions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A session export saved as CSV with a header row, read into the declared session
+    schema; an empty field is NULL and a malformed row fails the read."""
+    return (
+        spark.read.schema(schemas.SESSION_LOG)
+        .option("header", True)
+        .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+        .csv(path)
+    )

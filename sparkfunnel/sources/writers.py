@@ -14,7 +14,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     """Write ``df`` to a new ``path`` (which must not exist yet); returns the path."""
     writer = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        # keep padded text exactly as stored
+        writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -26,5 +28,6 @@ def read_back(spark: SparkSession, path: str, schema=None, fmt: str = "parquet")
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("mode", "FAILFAST")
+        reader = (reader.option("header", True).option("mode", "FAILFAST")
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     return reader.load(path)

@@ -84,3 +84,14 @@ def test_streams_resume_after_stop_and_drop_repeats(spark, tmp_path):
     hourly = jobs.run_hourly_stream(spark, str(src / "*"), stages, str(tmp_path / "hourly")).collect()
     counts = {(r.window_start, r.stage): (r.events, r.visitors) for r in hourly}
     assert counts[(datetime(2024, 1, 2, 0, 0), "browse")] == (2, 1)
+
+
+def test_session_table_csv_round_trip(spark, tmp_path):
+    from conftest import sf_dir
+    from sparkfunnel.sources import read_session_log, read_sessions_csv, write_table
+
+    log = read_session_log(spark, sf_dir("sf0.001"))
+    path = write_table(log, str(tmp_path / "sessions_csv"), fmt="csv")
+    back = read_sessions_csv(spark, path)
+    assert back.schema == log.schema
+    assert back.exceptAll(log).count() == 0 and log.exceptAll(back).count() == 0
