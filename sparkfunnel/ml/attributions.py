@@ -70,7 +70,7 @@ def load_trees(spark: SparkSession, path: str, kind: str) -> list:
                 value[i] = float(r.prediction)
         w = weights.get(int(tid), 1.0)
         trees.append({"left": left, "right": right, "feat": feat, "thr": thr, "cover": cover,
-                      "value": value * (1.0 if kind == "boosted" else 1.0), "weight": w})
+                      "value": value, "weight": w})
     if kind == "forest":
         for t in trees:
             t["weight"] = 1.0 / len(trees)
