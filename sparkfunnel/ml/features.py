@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.feature import StringIndexer, StringIndexerModel
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,17 +43,19 @@ def fill_missing(df: DataFrame) -> DataFrame:
 
 
 def fit_indexers(rows: DataFrame) -> list:
-    """One fitted ``StringIndexerModel`` per categorical feature (alphabetical codes)."""
-    filled = fill_missing(rows)
-    return [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", stringOrderType="alphabetAsc", handleInvalid="keep").fit(filled)
-        for c in CATEGORICAL
-    ]
+    """The fitted category encoder (alphabetical codes), all three columns in one pass."""
+    filled = fill_missing(rows).select(*[F.col(c).alias(f"{c}_key") for c in CATEGORICAL])
+    model = StringIndexer(
+        inputCols=[f"{c}_key" for c in CATEGORICAL], outputCols=[f"{c}_idx" for c in CATEGORICAL],
+        stringOrderType="alphabetAsc", handleInvalid="keep",
+    ).fit(filled)
+    return [model]
 
 
 def apply_codes(rows: DataFrame, indexers: list) -> DataFrame:
     """Coded features as plain numbers (no nominal metadata, so trees split on order)."""
     out = fill_missing(rows)
+    out = out.select("*", *[F.col(c).alias(f"{c}_key") for c in CATEGORICAL])
     for m in indexers:
         out = m.transform(out)
     return out.select(
@@ -67,7 +69,11 @@ def apply_codes(rows: DataFrame, indexers: list) -> DataFrame:
 
 
 def indexer_labels(indexers: list) -> dict:
-    return {m.getInputCol(): list(m.labels) for m in indexers}
+    out = {}
+    for m in indexers:
+        for col, labels in zip(m.getInputCols(), m.labelsArray):
+            out[col.removesuffix("_key")] = list(labels)
+    return out
 
 
 def standardize(rows: DataFrame, cols, suffix: str = "_z") -> DataFrame:

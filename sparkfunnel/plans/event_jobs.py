@@ -21,11 +21,13 @@ def clean_events(spark: SparkSession, base: str) -> DataFrame:
     the event properties; writes the clean table and a quarantine of unmapped events."""
     stages = ladder(spark, base)
     tagged = evo.with_exit_reason(evo.with_event_stage(evo.dedupe_events(read_site_events(spark, base)), stages))
-    tagged = tagged.withColumn("device", normalized("device"))
+    tagged = tagged.withColumn("device", normalized("device")).withColumn(
+        "mapped", F.col("step_idx").isNotNull()
+    )
+    # One pass writes both tables: mapped=true is the clean table, mapped=false the quarantine.
     run = new_run_dir(spark, "clean_events")
-    write_table(tagged.where(F.col("step_idx").isNull()), run + "/quarantine")
-    path = write_table(tagged.where(F.col("step_idx").isNotNull()).select(*CLEAN_COLUMNS), run + "/events")
-    return read_back(spark, path)
+    write_table(tagged, run + "/events", partition_by=["mapped"])
+    return read_back(spark, run + "/events/mapped=true").select(*CLEAN_COLUMNS)
 
 
 _EVENTS_SQL = """

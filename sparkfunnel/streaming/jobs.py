@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sparkfunnel.config import new_run_dir
 from sparkfunnel.functions.text import normalized
 from sparkfunnel.operators import funnel as fn
-from sparkfunnel.operators.events import with_event_stage
+from sparkfunnel.operators.events import epoch_micros, with_event_stage
 from sparkfunnel.operators.stages import Ladder
 from sparkfunnel.plans.common import ladder, sessions
 from sparkfunnel.sources import read_back, write_table
@@ -77,25 +77,39 @@ def streaming_hourly_traffic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_session_stream(spark: SparkSession, source: str, stages: Ladder, work: str,
-                       max_files: int | None = None) -> DataFrame:
-    """Gap sessions with Spark's session windows; every trigger emits the updated sessions
-    (complete mode), so late events that merge sessions are reflected."""
+                       max_files: int | None = None, watermark: str | None = None) -> DataFrame:
+    """Gap sessions with Spark's session windows.
+
+    Without ``watermark`` every trigger emits all sessions (complete mode), so a late event
+    of any age that extends or merges sessions is reflected.  With a watermark delay (for
+    example ``"3 days"``) closed sessions are emitted once (append mode) and their state is
+    dropped, which bounds state and output for unbounded streams, at the price of ignoring
+    events older than the watermark.
+    """
     runner.use_rocksdb_state(spark)
     staged = _staged_stream(spark, source, stages, max_files)
-    sess = staged.groupBy("visitor_id", F.session_window("ts", SESSION_GAP).alias("w")).agg(
+    # Watermarks need a time-zone-aware timestamp: read the wall clock as UTC (exact epoch
+    # microseconds, so no daylight-saving shift can change a gap).
+    staged = staged.withColumn("_et", F.timestamp_micros(epoch_micros("ts")))
+    if watermark:
+        staged = staged.withWatermark("_et", watermark)
+    sess = staged.groupBy("visitor_id", F.session_window("_et", SESSION_GAP).alias("w")).agg(
         F.min("event_id").alias("session_id"),
         F.min("ts").alias("session_start"),
         F.max("ts").alias("session_end"),
         F.count("*").alias("n_events"),
         F.max("step_idx").alias("step_idx"),
     ).drop("w")
-    runner.run_to_table(sess, "complete", work + "/sink", work + "/checkpoint")
+    runner.run_to_table(sess, "append" if watermark else "complete", work + "/sink", work + "/checkpoint")
     rows = runner.read_sink(
         spark, work + "/sink",
         "visitor_id long, session_id long, session_start timestamp_ntz, session_end timestamp_ntz, "
         "n_events long, step_idx int, batch_id long",
     )
-    final = runner.last_snapshot(rows, ["session_id"])
+    if watermark:
+        final = rows.drop("batch_id").dropDuplicates(["session_id"])
+    else:
+        final = runner.last_snapshot(rows, ["session_id"])
     return final.select(
         "session_id", "visitor_id", "session_start", "session_end", "n_events",
         stages.stage_name(F.col("step_idx")).alias("exited_at"),
