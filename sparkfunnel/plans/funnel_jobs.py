@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfunnel.config import new_run_dir
-from sparkfunnel.functions.numeric import round_half_even
 from sparkfunnel.operators import funnel as fn
 from sparkfunnel.plans.common import CURRENT_SESSIONS_SQL, ladder, sessions
 from sparkfunnel.sources import read_back, write_table

@@ -212,14 +212,19 @@ _TRAINED: dict = {}
 
 
 def trained(spark: SparkSession, base: str) -> dict:
+    """Train (once per application and input folder) and save the models and the
+    comparison table; returns the run's paths and results."""
     from sparkfunnel.config import new_run_dir
     from sparkfunnel.ml.training import compare_models
+    from sparkfunnel.sources import write_table
 
     key = (spark.sparkContext.applicationId, base)
     if key not in _TRAINED:
         run = new_run_dir(spark, "model_comparison")
         info = compare_models(spark, rows(spark, base), run)
         info["run"] = run
+        table = spark.createDataFrame(info["results"], "model string, cv_auc double, test_auc double, is_best boolean")
+        info["comparison"] = write_table(table.coalesce(1), run + "/comparison")
         _TRAINED[key] = info
     return _TRAINED[key]
 
@@ -227,16 +232,9 @@ def trained(spark: SparkSession, base: str) -> dict:
 def model_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Train logistic, forest and boosted models, cross-validate, test, save the best, and
     write the comparison table."""
-    from sparkfunnel.sources import read_back, write_table
+    from sparkfunnel.sources import read_back
 
-    info = trained(spark, base)
-    df = spark.createDataFrame(info["results"], "model string, cv_auc double, test_auc double, is_best boolean")
-    path = info["run"] + "/comparison"
-    try:
-        return read_back(spark, path)
-    except Exception:
-        write_table(df.coalesce(1), path)
-        return read_back(spark, path)
+    return read_back(spark, trained(spark, base)["comparison"])
 
 
 def _test_scores(spark: SparkSession, base: str, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from sparkfunnel.operators.stages import Ladder
-from sparkfunnel.plans.session_jobs import UPSERT_COLUMNS, upsert_session_exports
+from sparkfunnel.plans.session_jobs import upsert_session_exports
 from sparkfunnel.sources.latest_table import LatestWinsTable
 from sparkfunnel.sources.schemas import SESSION_LOG
 from sparkfunnel.streaming import jobs
