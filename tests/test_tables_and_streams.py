@@ -95,3 +95,18 @@ def test_session_table_csv_round_trip(spark, tmp_path):
     back = read_sessions_csv(spark, path)
     assert back.schema == log.schema
     assert back.exceptAll(log).count() == 0 and log.exceptAll(back).count() == 0
+
+
+def test_session_stream_with_watermark_emits_closed_sessions_once(spark, tmp_path):
+    stages = Ladder.from_stages(["landing", "browse"])
+    t = datetime(2024, 1, 1, 8, 0)
+    ev = lambda i, v, m: (i, v, None, t + timedelta(minutes=m), t + timedelta(minutes=m), "landing", "/", None, None, None, None, None)
+    rows = [ev(1, 1, 0), ev(2, 1, 10), ev(3, 2, 5), ev(4, 1, 300), ev(5, 2, 600)]
+    src = tmp_path / "src"
+    _events(spark, rows).coalesce(1).write.parquet(str(src / "part1"))
+    exact = {r.session_id: r.n_events for r in jobs.run_session_stream(spark, str(src / "*"), stages, str(tmp_path / "a")).collect()}
+    assert exact == {1: 2, 3: 1, 4: 1, 5: 1}
+    closed = {r.session_id: r.n_events
+              for r in jobs.run_session_stream(spark, str(src / "*"), stages, str(tmp_path / "b"), watermark="1 hour").collect()}
+    # the watermark ends at 18:00 - 1 h: sessions ending by then are emitted, the last one stays open
+    assert closed == {1: 2, 3: 1, 4: 1}
