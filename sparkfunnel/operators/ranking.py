@@ -14,28 +14,22 @@ from pyspark.sql import functions as F
 
 from sparkfunnel.functions.hashing import keyed_uniform
 
-ROWS_PER_BUCKET = 500_000
-MAX_BUCKETS = 1 << 16
+# Fixed fine bucketing: 2^16 evenly filled buckets keep each ranking window near 150k rows
+# even at 10^10 rows, and the offsets table (one row per non-empty bucket and partition
+# value) stays a small broadcast.  A fixed count needs no counting pass first.
+DEFAULT_BUCKETS = 1 << 16
 
 
-def bucket_count(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """Buckets so that each ranking window holds about ``rows_per_bucket`` rows."""
-    n = df.count()
-    return int(min(MAX_BUCKETS, max(1, -(-n // rows_per_bucket))))
-
-
-def keyed_rank(df: DataFrame, key: str, salt: str, partition_cols=(), buckets: int | None = None,
+def keyed_rank(df: DataFrame, key: str, salt: str, partition_cols=(), buckets: int = DEFAULT_BUCKETS,
                rank_col: str = "rank", total_col: str | None = None) -> DataFrame:
     """Add ``rank_col``: the 1-based rank of each row by ``(u(key, salt), key)`` within
     ``partition_cols``; optionally ``total_col``, the row count of the row's partition.
 
-    ``buckets`` sets the parallelism of the ranking window (by default sized from the row
-    count); the offsets table has ``buckets`` rows per partition value, so
-    ``partition_cols`` must be low-cardinality (a class label, a flag).
+    ``buckets`` sets the parallelism of the ranking window; the offsets table has up to
+    ``buckets`` rows per partition value, so ``partition_cols`` must be low-cardinality
+    (a class label, a flag).
     """
     parts = list(partition_cols)
-    if buckets is None:
-        buckets = bucket_count(df)
     with_u = df.withColumn("_u", keyed_uniform(key, salt)).withColumn(
         "_b", F.least(F.floor(F.col("_u") * F.lit(buckets)).cast("int"), F.lit(buckets - 1))
     )
@@ -53,7 +47,7 @@ def keyed_rank(df: DataFrame, key: str, salt: str, partition_cols=(), buckets: i
 
 
 def keyed_sample_exact(df: DataFrame, key: str, salt: str, fraction: float, partition_cols=(),
-                       buckets: int | None = None) -> DataFrame:
+                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exactly ``rint(fraction * m)`` of the ``m`` rows (per partition), without replacement:
     those with the smallest ``(u(key, salt), key)``."""
     ranked = keyed_rank(df, key, salt, partition_cols, buckets, "_r", "_m")

@@ -9,8 +9,16 @@ from sparkfunnel.operators.stages import Ladder
 from sparkfunnel.sources import read_funnel_steps, read_session_log
 
 
+# Configuration tables are read once per Spark application and input folder.
+_LADDERS: dict = {}
+
+
 def ladder(spark: SparkSession, base: str) -> Ladder:
-    return Ladder.from_table(read_funnel_steps(spark, base))
+    """The funnel's stage ladder of the input folder ``base``."""
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _LADDERS:
+        _LADDERS[key] = Ladder.from_table(read_funnel_steps(spark, base))
+    return _LADDERS[key]
 
 
 def sessions(spark: SparkSession, base: str, stages: Ladder | None = None, columns=None) -> DataFrame:

@@ -15,9 +15,16 @@ from sparkfunnel.sources import read_ab_exposures, read_back, read_experiments,
 WHATIF_EXPERIMENT = 101
 
 
+_PARAMS: dict = {}
+
+
 def experiment_params(spark: SparkSession, base: str) -> dict:
-    """The experiments table (a small configuration table) keyed by experiment_id."""
-    return {r["experiment_id"]: r.asDict() for r in collect_bounded(read_experiments(spark, base))}
+    """The experiments table (a small configuration table) keyed by experiment_id, read once
+    per Spark application and input folder."""
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _PARAMS:
+        _PARAMS[key] = {r["experiment_id"]: r.asDict() for r in collect_bounded(read_experiments(spark, base))}
+    return _PARAMS[key]
 
 
 def _alpha_of(params: dict):
