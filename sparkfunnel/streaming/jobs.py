@@ -9,6 +9,8 @@ of the sink.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,7 +129,9 @@ def run_exposure_stream(spark: SparkSession, source: str, current: DataFrame, wo
     """Exposures joined to the fixed current-session table, one state row per experiment
     and session (its arms seen and outcome); returns live arm totals."""
     runner.use_rocksdb_state(spark)
-    static_path = write_table(current.select("session_id", "converted"), work + "/sessions")
+    # The fixed side is stored per run, so a restart with the same checkpoint reads the
+    # session table as it is now.
+    static_path = write_table(current.select("session_id", "converted"), f"{work}/sessions/{uuid.uuid4().hex}")
     static = read_back(spark, static_path)
     exposures = runner.stream_files(spark, source, AB_EXPOSURES, max_files)
     arms = exposures.select("experiment_id", "session_id", normalized("arm").alias("arm")).where(F.col("arm").isNotNull())

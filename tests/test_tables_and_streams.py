@@ -110,3 +110,21 @@ def test_session_stream_with_watermark_emits_closed_sessions_once(spark, tmp_pat
               for r in jobs.run_session_stream(spark, str(src / "*"), stages, str(tmp_path / "b"), watermark="1 hour").collect()}
     # the watermark ends at 18:00 - 1 h: sessions ending by then are emitted, the last one stays open
     assert closed == {1: 2, 3: 1, 4: 1}
+
+
+def test_exposure_stream_drops_sessions_seen_in_both_arms_after_restart(spark, tmp_path):
+    current = spark.createDataFrame([(1, 1), (2, 0), (3, 1)], "session_id long, converted int")
+    t = datetime(2024, 3, 5, 12, 0)
+    schema = "exposure_id long, experiment_id int, session_id long, arm string, exposed_at timestamp_ntz"
+    src = tmp_path / "src"
+    spark.createDataFrame([(1, 101, 1, "control", t), (2, 101, 2, " Treatment", t), (3, 101, 3, None, t)], schema) \
+        .coalesce(1).write.parquet(str(src / "part1"))
+    work = str(tmp_path / "work")
+    first = {(r.ab_group, r.sessions, r.conversions) for r in jobs.run_exposure_stream(spark, str(src / "*"), current, work).collect()}
+    assert first == {("control", 1, 1), ("treatment", 1, 0)}
+    # later: session 1 shows up in the other arm, session 2 repeats, session 3 gets an arm
+    spark.createDataFrame([(4, 101, 1, "treatment", t), (5, 101, 2, "treatment", t), (6, 101, 3, "CONTROL", t)], schema) \
+        .coalesce(1).write.parquet(str(src / "part2"))
+    second = {(r.ab_group, r.sessions, r.conversions)
+              for r in jobs.run_exposure_stream(spark, str(src / "*"), current, work).collect()}
+    assert second == {("control", 1, 1), ("treatment", 1, 0)}
