@@ -77,6 +77,9 @@ def gap_sessions(staged: DataFrame, ladder: Ladder, gap_seconds: int = 1800,
     (``chunk_seconds``): gaps and running session starts are found inside each
     (visitor, chunk) partition, and only a one-row-per-chunk summary is ordered per
     visitor to carry the last event time and the open session's start across chunk edges.
+
+    ``converted_at`` is the time of the session's first event at the last stage (NULL when
+    the session did not convert).
     """
     ev = staged.select("event_id", "visitor_id", "ts", "step_idx").withColumn("_us", epoch_micros("ts"))
     ev = ev.withColumn("_chunk", F.floor(F.col("_us") / F.lit(chunk_seconds * 1_000_000)))
@@ -101,6 +104,7 @@ def gap_sessions(staged: DataFrame, ladder: Ladder, gap_seconds: int = 1800,
         F.max("ts").alias("session_end"),
         F.count("*").alias("n_events"),
         F.max("step_idx").alias("step_idx"),
+        F.min(F.when(F.col("step_idx") == F.lit(ladder.last_index), F.col("ts"))).alias("converted_at"),
     )
     return sessions.select(
         "session_id",
@@ -110,6 +114,7 @@ def gap_sessions(staged: DataFrame, ladder: Ladder, gap_seconds: int = 1800,
         F.col("n_events").cast("long"),
         ladder.stage_name(F.col("step_idx")).alias("exited_at"),
         (F.col("step_idx") == F.lit(ladder.last_index)).cast("int").alias("converted"),
+        "converted_at",
     )
 
 

@@ -72,7 +72,8 @@ FROM s JOIN funnel_steps f ON f.step_idx = s.mx
 def sessionize_events(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
     """Visitor sessions split by more than ``gap_minutes`` without events."""
     stages = ladder(spark, base)
-    return evo.gap_sessions(evo.staged_events(read_site_events(spark, base), stages), stages, gap_minutes * 60)
+    sessions = evo.gap_sessions(evo.staged_events(read_site_events(spark, base), stages), stages, gap_minutes * 60)
+    return sessions.drop("converted_at")
 
 
 SESSIONIZE_EVENTS_SQL = "WITH " + _EVENTS_SQL + """,
@@ -159,3 +160,45 @@ def approx_daily_visitors(spark: SparkSession, base: str, rsd: float = 0.01) ->
             F.approx_count_distinct("shopper_id", rsd).alias("shoppers"),
         )
     )
+
+
+def time_to_convert(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
+    """How long buying takes: for gap sessions of the clickstream that reach the last stage,
+    minutes from the session's first event to its first order confirmation; one row with the
+    session count, the mean and the exact median and 90th percentile (interpolated)."""
+    from sparkfunnel.operators.selection import interpolated_quantiles
+
+    stages = ladder(spark, base)
+    sessions = evo.gap_sessions(evo.staged_events(read_site_events(spark, base), stages), stages, gap_minutes * 60)
+    minutes = sessions.where(F.col("converted_at").isNotNull()).select(
+        (F.expr("timestampdiff(MICROSECOND, session_start, converted_at)") / F.lit(60_000_000.0)).alias("minutes")
+    )
+    path = write_table(minutes, new_run_dir(spark, "time_to_convert"))
+    stored = read_back(spark, path)
+    n = stored.count()
+    p50, p90 = interpolated_quantiles(stored, "minutes", [0.5, 0.9], n)
+    mean = stored.agg(F.avg("minutes").alias("m")).first()["m"]
+    return spark.createDataFrame(
+        [(n, mean, p50, p90)],
+        "converted_sessions long, mean_minutes double, p50_minutes double, p90_minutes double",
+    )
+
+
+TIME_TO_CONVERT_SQL = "WITH " + _EVENTS_SQL + """,
+g AS (
+    SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY visitor_id ORDER BY ts, event_id) IS NULL
+                     OR ts - lag(ts) OVER (PARTITION BY visitor_id ORDER BY ts, event_id) > INTERVAL 30 MINUTE
+                   THEN 1 ELSE 0 END AS st
+    FROM staged
+),
+n AS (SELECT *, sum(st) OVER (PARTITION BY visitor_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS k FROM g),
+s AS (
+    SELECT visitor_id, k, min(ts) AS start_ts,
+           min(ts) FILTER (WHERE step_idx = (SELECT max(step_idx) FROM funnel_steps)) AS conv_ts
+    FROM n GROUP BY 1, 2
+),
+m AS (SELECT epoch_us(conv_ts) - epoch_us(start_ts) AS us FROM s WHERE conv_ts IS NOT NULL)
+SELECT count(*)::BIGINT AS converted_sessions, avg(us / 60000000.0) AS mean_minutes,
+       quantile_cont(us / 60000000.0, 0.5) AS p50_minutes, quantile_cont(us / 60000000.0, 0.9) AS p90_minutes
+FROM m
+"""
