@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfunnel.config import new_run_dir
+from sparkfunnel.functions.numeric import round_half_even
 from sparkfunnel.functions.text import normalized
 from sparkfunnel.operators import events as evo
 from sparkfunnel.operators import funnel as fn
@@ -165,7 +166,8 @@ def approx_daily_visitors(spark: SparkSession, base: str, rsd: float = 0.01) ->
 def time_to_convert(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
     """How long buying takes: for gap sessions of the clickstream that reach the last stage,
     minutes from the session's first event to its first order confirmation; one row with the
-    session count, the mean and the exact median and 90th percentile (interpolated)."""
+    session count, the mean and the exact median and 90th percentile (interpolated), in
+    minutes to 4 decimals."""
     from sparkfunnel.operators.selection import interpolated_quantiles
 
     stages = ladder(spark, base)
@@ -178,10 +180,11 @@ def time_to_convert(spark: SparkSession, base: str, gap_minutes: int = 30) -> Da
     n = stored.count()
     p50, p90 = interpolated_quantiles(stored, "minutes", [0.5, 0.9], n)
     mean = stored.agg(F.avg("minutes").alias("m")).first()["m"]
-    return spark.createDataFrame(
+    row = spark.createDataFrame(
         [(n, mean, p50, p90)],
         "converted_sessions long, mean_minutes double, p50_minutes double, p90_minutes double",
     )
+    return row.select("converted_sessions", *[round_half_even(c, 4).alias(c) for c in row.columns[1:]])
 
 
 TIME_TO_CONVERT_SQL = "WITH " + _EVENTS_SQL + """,
@@ -198,7 +201,9 @@ s AS (
     FROM n GROUP BY 1, 2
 ),
 m AS (SELECT epoch_us(conv_ts) - epoch_us(start_ts) AS us FROM s WHERE conv_ts IS NOT NULL)
-SELECT count(*)::BIGINT AS converted_sessions, avg(us / 60000000.0) AS mean_minutes,
-       quantile_cont(us / 60000000.0, 0.5) AS p50_minutes, quantile_cont(us / 60000000.0, 0.9) AS p90_minutes
+SELECT count(*)::BIGINT AS converted_sessions,
+       round_even(avg(us / 60000000.0) * 10000, 0) / 10000 AS mean_minutes,
+       round_even(quantile_cont(us / 60000000.0, 0.5) * 10000, 0) / 10000 AS p50_minutes,
+       round_even(quantile_cont(us / 60000000.0, 0.9) * 10000, 0) / 10000 AS p90_minutes
 FROM m
 """
