@@ -67,20 +67,9 @@ def visitor_day_sessions(staged: DataFrame, ladder: Ladder) -> DataFrame:
     )
 
 
-def gap_sessions(staged: DataFrame, ladder: Ladder, gap_seconds: int = 1800,
-                 chunk_seconds: int = 3600) -> DataFrame:
-    """Sessions of each visitor split where the gap to the previous event exceeds
-    ``gap_seconds`` (ordered by ``ts``, ties by ``event_id``).
-
-    A window over a whole visitor would put a visitor holding a large share of all events
-    into one task.  Instead each visitor's events are cut into time chunks
-    (``chunk_seconds``): gaps and running session starts are found inside each
-    (visitor, chunk) partition, and only a one-row-per-chunk summary is ordered per
-    visitor to carry the last event time and the open session's start across chunk edges.
-
-    ``converted_at`` is the time of the session's first event at the last stage (NULL when
-    the session did not convert).
-    """
+def assign_gap_sessions(staged: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3600) -> DataFrame:
+    """Every event with ``_sess``, the start (epoch microseconds) of its gap session; the
+    visitor and ``_sess`` together identify the session.  See :func:`gap_sessions`."""
     ev = staged.select("event_id", "visitor_id", "ts", "step_idx").withColumn("_us", epoch_micros("ts"))
     ev = ev.withColumn("_chunk", F.floor(F.col("_us") / F.lit(chunk_seconds * 1_000_000)))
     w_in = Window.partitionBy("visitor_id", "_chunk").orderBy("_us", "event_id")
@@ -98,6 +87,24 @@ def gap_sessions(staged: DataFrame, ladder: Ladder, gap_seconds: int = 1800,
         "_carried", F.max("_last").over(w_c.rowsBetween(Window.unboundedPreceding, -1))
     ).drop("_last")
     ev = ev.join(starts, ["visitor_id", "_chunk"]).withColumn("_sess", F.coalesce("_run", "_carried"))
+    return ev
+
+
+def gap_sessions(staged: DataFrame, ladder: Ladder, gap_seconds: int = 1800,
+                 chunk_seconds: int = 3600) -> DataFrame:
+    """Sessions of each visitor split where the gap to the previous event exceeds
+    ``gap_seconds`` (ordered by ``ts``, ties by ``event_id``).
+
+    A window over a whole visitor would put a visitor holding a large share of all events
+    into one task.  Instead each visitor's events are cut into time chunks
+    (``chunk_seconds``): gaps and running session starts are found inside each
+    (visitor, chunk) partition, and only a one-row-per-chunk summary is ordered per
+    visitor to carry the last event time and the open session's start across chunk edges.
+
+    ``converted_at`` is the time of the session's first event at the last stage (NULL when
+    the session did not convert).
+    """
+    ev = assign_gap_sessions(staged, gap_seconds, chunk_seconds)
     sessions = ev.groupBy("visitor_id", "_sess").agg(
         F.min("event_id").alias("session_id"),
         F.min("ts").alias("session_start"),
@@ -133,3 +140,22 @@ def calendar_fields(df: DataFrame, ts: str = "ts") -> DataFrame:
         F.hour(ts).cast("int").alias("hour"),
         (F.weekday(ts) >= F.lit(5)).cast("int").alias("is_weekend"),
     )
+
+
+def stage_dwell(staged: DataFrame, ladder: Ladder, gap_seconds: int = 1800) -> DataFrame:
+    """Per gap session and consecutive stage pair: seconds from the session's first event at
+    a stage to its first event at the next stage, where both occur and the later stage is
+    not reached first.  Columns: ``step_idx`` (of the earlier stage) and ``seconds``.
+
+    Sessions have at most one row per stage here, so the pairing is an equi-join on
+    (visitor, session, stage) with no hot key.
+    """
+    ev = assign_gap_sessions(staged, gap_seconds)
+    firsts = ev.groupBy("visitor_id", "_sess", "step_idx").agg(F.min("_us").alias("_first"))
+    nxt = firsts.select(
+        "visitor_id", "_sess", (F.col("step_idx") - F.lit(1)).alias("step_idx"), F.col("_first").alias("_next")
+    )
+    pairs = firsts.join(nxt, ["visitor_id", "_sess", "step_idx"])
+    return pairs.where(F.col("_next") >= F.col("_first")).select(
+        "step_idx", ((F.col("_next") - F.col("_first")) / F.lit(1_000_000.0)).alias("seconds")
+    )

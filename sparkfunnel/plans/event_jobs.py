@@ -207,3 +207,51 @@ SELECT count(*)::BIGINT AS converted_sessions,
        round_even(quantile_cont(us / 60000000.0, 0.9) * 10000, 0) / 10000 AS p90_minutes
 FROM m
 """
+
+
+def stage_dwell_times(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
+    """Where sessions slow down rather than drop: for each pair of consecutive stages, the
+    gap sessions that reach both (in order), with the mean and exact median seconds from the
+    first event at the earlier stage to the first at the later one (3 decimals)."""
+    from sparkfunnel.operators.selection import interpolated_quantiles
+
+    stages = ladder(spark, base)
+    dwell = evo.stage_dwell(evo.staged_events(read_site_events(spark, base), stages), stages, gap_minutes * 60)
+    stored = read_back(spark, write_table(dwell, new_run_dir(spark, "stage_dwell_times")))
+    summary = {
+        r["step_idx"]: (r["n"], r["m"])
+        for r in stored.groupBy("step_idx").agg(F.count("*").alias("n"), F.avg("seconds").alias("m")).collect()
+    }
+    rows = []
+    for (i, s, _, _), (j, t, _, _) in zip(stages.steps, stages.steps[1:]):
+        if i not in summary:
+            continue
+        n, mean = summary[i]
+        (median,) = interpolated_quantiles(stored.where(F.col("step_idx") == F.lit(i)), "seconds", [0.5], n)
+        rows.append((s, t, n, mean, median))
+    out = spark.createDataFrame(rows, "from_stage string, to_stage string, sessions long, mean_seconds double, median_seconds double")
+    return out.select("from_stage", "to_stage", "sessions",
+                      round_half_even("mean_seconds", 3).alias("mean_seconds"),
+                      round_half_even("median_seconds", 3).alias("median_seconds"))
+
+
+STAGE_DWELL_TIMES_SQL = "WITH " + _EVENTS_SQL + """,
+g AS (
+    SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY visitor_id ORDER BY ts, event_id) IS NULL
+                     OR ts - lag(ts) OVER (PARTITION BY visitor_id ORDER BY ts, event_id) > INTERVAL 30 MINUTE
+                   THEN 1 ELSE 0 END AS st
+    FROM staged
+),
+n AS (SELECT *, sum(st) OVER (PARTITION BY visitor_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS k FROM g),
+f AS (SELECT visitor_id, k, step_idx, min(epoch_us(ts)) AS first_us FROM n GROUP BY 1, 2, 3),
+d AS (
+    SELECT a.step_idx, (b.first_us - a.first_us) / 1000000.0 AS seconds
+    FROM f a JOIN f b ON a.visitor_id = b.visitor_id AND a.k = b.k AND b.step_idx = a.step_idx + 1
+    WHERE b.first_us >= a.first_us
+)
+SELECT s1.stage AS from_stage, s2.stage AS to_stage, count(*)::BIGINT AS sessions,
+       round_even(avg(seconds) * 1000, 0) / 1000 AS mean_seconds,
+       round_even(quantile_cont(seconds, 0.5) * 1000, 0) / 1000 AS median_seconds
+FROM d JOIN funnel_steps s1 ON s1.step_idx = d.step_idx JOIN funnel_steps s2 ON s2.step_idx = d.step_idx + 1
+GROUP BY 1, 2
+"""
