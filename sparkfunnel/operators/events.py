@@ -67,18 +67,31 @@ def visitor_day_sessions(staged: DataFrame, ladder: Ladder) -> DataFrame:
     )
 
 
+def with_previous_time(df: DataFrame, entity: str, us: str, tie: str, chunk_seconds: int = 3600) -> DataFrame:
+    """Adds ``_prev``: the previous row's ``us`` (epoch microseconds) of the same ``entity`` in
+    ``(us, tie)`` order, NULL for the entity's first row; also ``_chunk``.
+
+    Skew-safe: rows are ordered only inside (entity, time chunk) partitions; a summary with
+    one row per chunk, ordered per entity, supplies the last time of the previous chunk.
+    """
+    out = df.withColumn("_chunk", F.floor(F.col(us) / F.lit(chunk_seconds * 1_000_000)))
+    w_in = Window.partitionBy(entity, "_chunk").orderBy(us, tie)
+    out = out.withColumn("_prev_in", F.lag(us).over(w_in))
+    chunks = out.groupBy(entity, "_chunk").agg(F.max(us).alias("_cmax"))
+    w_c = Window.partitionBy(entity).orderBy("_chunk")
+    chunks = chunks.withColumn("_prev_chunk", F.lag("_cmax").over(w_c)).drop("_cmax")
+    out = out.join(chunks, [entity, "_chunk"])
+    return out.withColumn("_prev", F.coalesce(F.col("_prev_in"), F.col("_prev_chunk"))).drop("_prev_in", "_prev_chunk")
+
+
 def assign_gap_sessions(staged: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3600) -> DataFrame:
     """Every event with ``_sess``, the start (epoch microseconds) of its gap session; the
     visitor and ``_sess`` together identify the session.  See :func:`gap_sessions`."""
     ev = staged.select("event_id", "visitor_id", "ts", "step_idx").withColumn("_us", epoch_micros("ts"))
-    ev = ev.withColumn("_chunk", F.floor(F.col("_us") / F.lit(chunk_seconds * 1_000_000)))
+    ev = with_previous_time(ev, "visitor_id", "_us", "event_id", chunk_seconds)
     w_in = Window.partitionBy("visitor_id", "_chunk").orderBy("_us", "event_id")
-    ev = ev.withColumn("_prev_in", F.lag("_us").over(w_in))
-    chunks = ev.groupBy("visitor_id", "_chunk").agg(F.max("_us").alias("_cmax"))
     w_c = Window.partitionBy("visitor_id").orderBy("_chunk")
-    chunks = chunks.withColumn("_prev_chunk", F.lag("_cmax").over(w_c)).drop("_cmax")
-    ev = ev.join(chunks, ["visitor_id", "_chunk"])
-    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_chunk"))
+    prev = F.col("_prev")
     is_start = prev.isNull() | ((F.col("_us") - prev) > F.lit(gap_seconds * 1_000_000))
     ev = ev.withColumn("_start", F.when(is_start, F.col("_us")))
     ev = ev.withColumn("_run", F.max("_start").over(w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)))

@@ -319,3 +319,53 @@ def approx_monetary_edges(spark: SparkSession, base: str, accuracy: int = 10_000
     )
     rows = F.array(*[F.struct(F.lit(k + 1).alias("k"), F.col("q")[k].alias("edge")) for k in range(4)])
     return agg.select(F.inline(rows), F.col("shoppers").cast("long")).select("k", "edge", "shoppers")
+
+
+def repeat_purchase_interval(spark: SparkSession, base: str) -> DataFrame:
+    """How soon shoppers buy again: days between consecutive purchases of a shopper (in
+    order-time order, ties by order id), summarised per cohort month (the month of the
+    shopper's first order of any status): repeat purchases, shoppers with a repeat, mean
+    and exact median days (3 decimals).
+
+    The previous purchase comes from the chunked ordering of
+    :func:`sparkfunnel.operators.events.with_previous_time`, so shoppers with very many
+    orders do not land in one task.
+    """
+    from sparkfunnel.operators.events import epoch_micros, with_previous_time
+    from sparkfunnel.operators.selection import interpolated_quantiles
+
+    p = purchases(spark, base).select("order_id", "shopper_id", "order_ts").withColumn("_us", epoch_micros("order_ts"))
+    prev = with_previous_time(p, "shopper_id", "_us", "order_id", chunk_seconds=30 * 86_400)
+    gaps = prev.where(F.col("_prev").isNotNull()).select(
+        "shopper_id", ((F.col("_us") - F.col("_prev")) / F.lit(86_400_000_000.0)).alias("days")
+    )
+    cohorts = _order_months(spark, base).select("shopper_id", "cohort_idx").dropDuplicates(["shopper_id"])
+    tagged = gaps.join(cohorts, "shopper_id")
+    stored = read_back(spark, write_table(tagged, new_run_dir(spark, "repeat_purchase_interval")))
+    summary = stored.groupBy("cohort_idx").agg(
+        F.count("*").alias("n"), F.count_distinct("shopper_id").alias("s"), F.avg("days").alias("m")
+    ).collect()
+    rows = []
+    for r in sorted(summary, key=lambda r: r["cohort_idx"]):
+        (median,) = interpolated_quantiles(stored.where(F.col("cohort_idx") == F.lit(r["cohort_idx"])), "days", [0.5], r["n"])
+        rows.append((int(r["cohort_idx"]), r["n"], r["s"], r["m"], median))
+    out = spark.createDataFrame(rows, "cohort_idx int, repeat_purchases long, shoppers long, mean_days double, median_days double")
+    return out.select(
+        co.month_text("cohort_idx").alias("cohort_month"), "repeat_purchases", "shoppers",
+        round_half_even("mean_days", 3).alias("mean_days"), round_half_even("median_days", 3).alias("median_days"),
+    )
+
+
+REPEAT_PURCHASE_INTERVAL_SQL = "WITH " + _ORDERS_SQL + f""",
+p AS (
+    SELECT order_id, shopper_id, order_ts, epoch_us(order_ts) AS us,
+           lag(epoch_us(order_ts)) OVER (PARTITION BY shopper_id ORDER BY order_ts, order_id) AS prev_us
+    FROM oc WHERE shopper_id IS NOT NULL AND converted = 1
+),
+c AS (SELECT DISTINCT shopper_id, c FROM tagged),
+g AS (SELECT p.shopper_id, c.c, (us - prev_us) / 86400000000.0 AS days FROM p JOIN c USING (shopper_id) WHERE prev_us IS NOT NULL)
+SELECT {_ym('c')} AS cohort_month, count(*)::BIGINT AS repeat_purchases, count(DISTINCT shopper_id)::BIGINT AS shoppers,
+       round_even(avg(days) * 1000, 0) / 1000 AS mean_days,
+       round_even(quantile_cont(days, 0.5) * 1000, 0) / 1000 AS median_days
+FROM g GROUP BY c
+"""
