@@ -432,3 +432,60 @@ SELECT experiment_id, ab_group, date,
 FROM daily
 WINDOW w AS (PARTITION BY experiment_id, ab_group ORDER BY date ROWS UNBOUNDED PRECEDING)
 """
+
+
+def experiment_sequential_readout(spark: SparkSession, base: str) -> DataFrame:
+    """The readout as it would have looked each day: per experiment and day of first exposure,
+    cumulative arm totals up to that day and the pooled z-test on them (z to 4 decimals, p to 6).
+    Repeated looks inflate false positives, so this is for watching a test, not stopping it."""
+    from pyspark.sql import Window
+
+    is1 = F.col("ab_group") == F.lit(ex.CONTROL)
+    is2 = F.col("ab_group") == F.lit(ex.TREATMENT)
+    daily = (
+        exposed(spark, base)
+        .groupBy("experiment_id", F.to_date("first_exposed_at").alias("date"))
+        .agg(
+            F.count_if(is1).alias("_n1"), F.sum(F.when(is1, F.col("converted")).otherwise(F.lit(0))).alias("_x1"),
+            F.count_if(is2).alias("_n2"), F.sum(F.when(is2, F.col("converted")).otherwise(F.lit(0))).alias("_x2"),
+        )
+    )
+    w = Window.partitionBy("experiment_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    cum = daily.select(
+        "experiment_id", "date",
+        *[F.sum(f"_{c}").over(w).cast("long").alias(c) for c in ("n1", "x1", "n2", "x2")],
+    )
+    cols = ex.z_columns()
+    return cum.select(
+        "experiment_id", "date",
+        F.col("n1").alias("control_sessions"), F.col("x1").alias("control_conversions"),
+        F.col("n2").alias("treatment_sessions"), F.col("x2").alias("treatment_conversions"),
+        cols["z_stat"].alias("z_stat"), cols["p_value"].alias("p_value"),
+    )
+
+
+EXPERIMENT_SEQUENTIAL_READOUT_SQL = EXPERIMENT_DAILY_TOTALS_SQL.split(",\ndaily AS (")[0] + f""",
+daily AS (
+    SELECT experiment_id, first_at::DATE AS date,
+           count(*) FILTER (WHERE ab_group = 'control') AS n1, coalesce(sum(converted) FILTER (WHERE ab_group = 'control'), 0) AS x1,
+           count(*) FILTER (WHERE ab_group = 'treatment') AS n2, coalesce(sum(converted) FILTER (WHERE ab_group = 'treatment'), 0) AS x2
+    FROM exposed GROUP BY 1, 2
+),
+cum AS (
+    SELECT experiment_id, date, sum(n1) OVER w::DOUBLE AS n1, sum(x1) OVER w::DOUBLE AS x1,
+           sum(n2) OVER w::DOUBLE AS n2, sum(x2) OVER w::DOUBLE AS x2
+    FROM daily WINDOW w AS (PARTITION BY experiment_id ORDER BY date ROWS UNBOUNDED PRECEDING)
+),
+r AS (
+    SELECT *, x1 / nullif(n1, 0) AS p1, x2 / nullif(n2, 0) AS p2,
+           sqrt(((x1 + x2) / nullif(n1 + n2, 0)) * (1 - (x1 + x2) / nullif(n1 + n2, 0))
+                * (1 / nullif(n1, 0) + 1 / nullif(n2, 0))) AS se
+    FROM cum
+),
+z AS (SELECT *, CASE WHEN se > 0 THEN (p2 - p1) / se END AS zu FROM r)
+SELECT experiment_id, date, n1::BIGINT AS control_sessions, x1::BIGINT AS control_conversions,
+       n2::BIGINT AS treatment_sessions, x2::BIGINT AS treatment_conversions,
+       round_even(zu * 10000, 0) / 10000 AS z_stat,
+       round_even({_tail_sql('zu')} * 1000000, 0) / 1000000 AS p_value
+FROM z
+"""
