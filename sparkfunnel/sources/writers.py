@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkfunnel.config import new_run_dir
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> str:
     """Write ``df`` to a new ``path`` (which must not exist yet); returns the path."""
@@ -31,3 +33,10 @@ def read_back(spark: SparkSession, path: str, schema=None, fmt: str = "parquet")
         reader = (reader.option("header", True).option("mode", "FAILFAST")
                   .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     return reader.load(path)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` into a fresh run folder of ``job`` and return the written table, so that later
+    steps neither repeat the work nor depend on the executors that did it."""
+    spark = df.sparkSession
+    return read_back(spark, write_table(df, new_run_dir(spark, job)), df.schema)
