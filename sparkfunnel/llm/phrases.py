@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfunnel.config import new_run_dir
 from sparkfunnel.llm.arrays import ALPHANUMERIC, UNCASED, blocks, words
-from sparkfunnel.sources.writers import read_back, write_table
+from sparkfunnel.sources.writers import stored
 
 SHARD_BYTES = 4 << 20
 #: Bytes of test items searched in one pass; a larger test set takes several passes.
@@ -67,9 +66,7 @@ def build_index(docs: DataFrame, job: str, terms: np.ndarray | None = None) -> D
                 yield pa.RecordBatch.from_arrays([pa.array([p.tobytes()], pa.binary()) for p in parts],
                                                  ["ids", "firsts", "terms", "counts", "positions"])
 
-    spark = docs.sparkSession
-    stored = write_table(docs.select("doc_id", "text").mapInArrow(index, _INDEX), new_run_dir(spark, job))
-    return read_back(spark, stored)
+    return stored(docs.select("doc_id", "text").mapInArrow(index, _INDEX), job)
 
 
 class _Shard:

@@ -19,9 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkfunnel.config import new_run_dir
 from sparkfunnel.functions.numeric import normal_two_sided_tail, normal_upper_tail
-from sparkfunnel.sources.writers import read_back, write_table
+from sparkfunnel.llm.joins import few_ids
+from sparkfunnel.sources.writers import stored
 
 #: Pattern and the shortest value (its last group) that counts, in the order that breaks ties.
 SHAPES = {
@@ -125,13 +125,26 @@ def find_secrets(docs: DataFrame, dismissal_rate: float = 0.05, job: str = "secr
     rows = rows.select("doc_id", "known", F.transform(
         F.filter("tested", lambda m: m["p"].isNotNull() & free(m, F.col("known"))),
         lambda m: F.struct(m["start"], m["stop"], m["band"], step(m["p"]).alias("step"))).alias("tested"))
-    spark = docs.sparkSession
-    stored = read_back(spark, write_table(rows, new_run_dir(spark, job)), rows.schema)
-    dismissed = dismissal_steps(stored.select(F.explode("tested").alias("m")).select("m.band", "m.step"), dismissal_rate)
+    rows = stored(rows, job)
+    dismissed = dismissal_steps(rows.select(F.explode("tested").alias("m")).select("m.band", "m.step"), dismissal_rate)
     first = F.create_map(*(F.lit(x) for pair in dismissed.items() for x in pair)) if dismissed else None
     passes = lambda m: m["step"] < F.coalesce(first[m["band"]], F.lit(_LAST_STEP + 1)) if first is not None else F.lit(True)
     random = F.transform(F.filter("tested", passes), lambda m: F.struct(m["start"], F.lit(len(SHAPES)).alias("kind"), m["stop"]))
-    return stored.select("doc_id", F.array_sort(F.concat("known", random)).alias("secrets"))
+    return rows.select("doc_id", F.array_sort(F.concat("known", random)).alias("secrets"))
+
+
+def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
+    """Replace every secret in ``text`` of ``docs`` (with unique ids ``doc_id``) by ``mask``; secrets that
+    overlap get one mask.  Texts without secrets, and all other columns, stay as they are."""
+    found = stored(find_secrets(docs).where(F.size("secrets") > 0).withColumnRenamed("doc_id", "_secret_id"), "secrets-found")
+    joined = docs.join(few_ids(found), F.col("doc_id") == F.col("_secret_id"), "left")
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    skip = lambda acc, m: F.struct(F.greatest(acc["at"], m["stop"]).alias("at"), acc["text"])
+    cut = lambda acc, m: F.struct(m["stop"].alias("at"), F.concat(
+        acc["text"], F.substring(F.col("text"), acc["at"] + 1, m["start"] - acc["at"]), F.lit(mask)).alias("text"))
+    masked = F.aggregate("secrets", begin, lambda acc, m: F.when(m["start"] < acc["at"], skip(acc, m)).otherwise(cut(acc, m)),
+                         lambda acc: F.concat(acc["text"], F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
+    return joined.withColumn("text", F.when(F.col("secrets").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
 
 
 def _listed(secrets: Column) -> Column:

@@ -21,14 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfunnel.llm.arrays import UNCASED, blocks, mix, ngrams, run_hashes, utf8, words
+from sparkfunnel.llm.joins import few_ids
 from sparkfunnel.operators.components import connected_components
 from sparkfunnel.sources.writers import stored
 
 _PARTS = 16
 #: N-grams known as frequent: counted by each task, reported by each task, and used for the order.
 _COUNTED, _REPORTED, _FREQUENT = 1 << 16, 1 << 10, 10_000
-#: Ids that may be sent to every task (8 bytes each); more are joined through a shuffle.
-_BROADCAST_IDS = 1_000_000
 #: Pairs compared at once, per posting, before large groups are thinned out again; and how often.
 _PAIRS_PER_POSTING, _ROUNDS = 100, 8
 
@@ -140,8 +139,7 @@ def _similar_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int,
     likely = stored(pairs.join(side("a"), "a").join(side("b"), "b")
                     .where(apart <= total - 2 * F.ceil(percent * total / (100 + percent))).select("a", "b"), "similar-pairs")
     ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    ids = stored(ids, "similar-ids")
-    ids = F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
+    ids = few_ids(stored(ids, "similar-ids"))
     texts = stored(docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "similar-texts")
     text = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
     return _compare(likely.join(text("a"), "a").join(text("b"), "b"), n, percent)
@@ -162,7 +160,8 @@ def similar_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     postings = nodes.select("id", "n", F.posexplode("prefix").alias("place", "gram"))
     several = postings.groupBy("gram").agg(F.min("id").alias("one"), F.max("id").alias("other")).where("one < other")
     members = stored(postings.join(several.select("gram"), "gram").withColumn("component", F.col("id")), "similar-postings")
-    budget = _PAIRS_PER_POSTING * members.count()
+    postings_count = members.count()
+    budget = _PAIRS_PER_POSTING * postings_count
     links, checked = [], None
     for k in range(_ROUNDS + 1):
         by = members.groupBy("gram", "component").agg(F.count("*").alias("c")).groupBy("gram").agg(F.sum("c").alias("c"), F.sum(F.col("c") * F.col("c")).alias("own"))
@@ -171,7 +170,7 @@ def similar_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
         open_pairs = split.agg(F.sum((F.col("c").cast("double") * F.col("c") - F.col("own")) / 2)).first()[0] or 0
         if not open_pairs:
             break
-        every = open_pairs <= budget or k == _ROUNDS
+        every = open_pairs <= (budget if k else postings_count) or k == _ROUNDS
         row = F.struct("id", "n", "place", "component")
         others = members.select("gram", row.alias("y")) if every else members.groupBy("gram").agg(F.min_by(row, F.xxhash64("id", F.lit(k))).alias("y"))
         x = lambda name: F.col(name)
