@@ -29,7 +29,7 @@ _PARTS = 16
 #: N-grams known as frequent: counted by each task, reported by each task, and used for the order.
 _COUNTED, _REPORTED, _FREQUENT = 1 << 16, 1 << 10, 10_000
 #: Pairs compared at once, per posting, before large groups are thinned out again; and how often.
-_PAIRS_PER_POSTING, _ROUNDS = 100, 8
+_PAIRS_PER_POSTING, _ROUNDS = 20, 4
 
 
 def gram_sets(data: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,7 +172,13 @@ def similar_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
             break
         every = open_pairs <= (budget if k else postings_count) or k == _ROUNDS
         row = F.struct("id", "n", "place", "component")
-        others = members.select("gram", row.alias("y")) if every else members.groupBy("gram").agg(F.min_by(row, F.xxhash64("id", F.lit(k))).alias("y"))
+        if every:
+            others = members.select("gram", row.alias("y"))
+        else:
+            # the text that others were copied from has no n-grams of its own, so it shares the most
+            centre = members.groupBy("id").agg(F.count("*").alias("shared"))
+            rank = F.struct(F.col("shared") if k == 0 else F.lit(0), F.xxhash64("id", F.lit(k)))
+            others = members.join(centre, "id").groupBy("gram").agg(F.max_by(row, rank).alias("y"))
         x = lambda name: F.col(name)
         y = lambda name: F.col("y")[name]
         total = x("n") + y("n")
