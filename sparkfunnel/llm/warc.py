@@ -61,7 +61,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, first: int | N
 
 def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of every record of a gzipped archive."""
-    data = gzip.decompress(archive)
+    data = gzip.GzipFile(fileobj=io.BytesIO(archive)).read()
     at = 0
     while at < len(data):
         end = data.index(b"\r\n\r\n", at)
@@ -148,9 +148,9 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 0, date:
     return stored(manifest.mapInArrow(name, _MANIFEST), "warc-committed").drop("temporary")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """Every record of the archives in ``folder``: ``page_id, url, record_type, refers_to,
-    payload_bytes, payload_digest`` and ``html``, which revisits lack.  A payload that doesn't match
+    payload_bytes, payload_digest`` and ``html``, which is null for revisits and without ``payloads``.  A payload that doesn't match
     its digest is an error."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +165,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         raise ValueError(f"damaged payload in {headers['WARC-Record-ID']}")
                     size = int(re.search(rb"Content-Length: (\d+)", http)[1])
                     rows.append((number(headers["WARC-Record-ID"]), headers["WARC-Target-URI"], kind, number(headers.get("WARC-Refers-To")),
-                                 size, digest, payload.decode() if kind == "response" else None))
+                                 size, digest, payload.decode() if payloads and kind == "response" else None))
                 yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), (
                     pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string()))],
                     ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "html"])
@@ -179,4 +179,4 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     payload_bytes, payload_digest, record_type, refers_to``."""
     folder = new_run_dir(spark, "warc")
     write_archives(spark.read.parquet(f"{base}/pages.parquet"), folder, shard_bytes=32 << 20, file_bytes=4 << 20)
-    return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return read_archives(spark, folder, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
