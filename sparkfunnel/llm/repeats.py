@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfunnel.llm.arrays import Words, blocks, mix, ngrams, run_hashes, words
@@ -94,9 +94,18 @@ def _small(lists: DataFrame, column: str) -> DataFrame:
     return F.broadcast(lists) if total <= _BROADCAST_NUMBERS else lists
 
 
+def _merged(spans: Column) -> Column:
+    """Join sorted spans that touch or overlap."""
+    state = lambda done, last: F.struct(done.alias("done"), last.alias("last"))
+    push = lambda acc: F.concat(acc["done"], F.array(acc["last"]))
+    longer = lambda last, m: F.struct(last["start"].alias("start"), F.greatest(last["stop"], m["stop"]).alias("stop"))
+    return F.aggregate(spans, state(F.slice(spans, 1, 0), F.get(spans, F.lit(0))),
+                       lambda acc, m: F.when(m["start"] <= acc["last"]["stop"], state(acc["done"], longer(acc["last"], m))).otherwise(state(push(acc), m)), push)
+
+
 def repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
-    """Per document with repeats: ``doc_id, spans``, an array of ``start, stop`` word numbers (they may
-    overlap) that runs of ``window`` words cover whose like starts anywhere else, same text included.
+    """Per document with repeats: ``doc_id, spans``, an array of separate ``start, stop`` word numbers that runs
+    of ``window`` words cover whose like starts anywhere else, same text included.
 
     ``docs`` has unique ids ``doc_id`` and ``text``; words are separated by ASCII white space.
     """
@@ -114,7 +123,9 @@ def repeated_spans(docs: DataFrame, window: int = 35) -> DataFrame:
     again = edges.groupBy("kmer", "edge").agg(F.count("*").alias("n")).where("n > 1")
     single = edges.join(again, ["kmer", "edge"], "left_semi").select("doc_id", "start", F.lit(1).alias("edges"))
     spans = places.where("repeated").select("doc_id", "start", "edges").union(single)
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", (F.col("start") + F.col("edges") + (window - 1)).alias("stop"))).alias("spans"))
+    spans = spans.groupBy("doc_id").agg(F.array_sort(F.collect_list(
+        F.struct("start", (F.col("start") + F.col("edges") + (window - 1)).alias("stop")))).alias("spans"))
+    return spans.select("doc_id", _merged(F.col("spans")).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
