@@ -25,7 +25,8 @@ from sparkfunnel.llm.joins import few_ids
 from sparkfunnel.operators.components import connected_components
 from sparkfunnel.sources.writers import stored
 
-_PARTS = 16
+#: Parts of a set whose sizes are compared before the sets are; sizes are cut off at 127, which keeps the bound.
+_PARTS = 256
 #: N-grams known as frequent: counted by each task, reported by each task, and used for the order.
 _COUNTED, _REPORTED, _FREQUENT = 1 << 16, 1 << 10, 10_000
 #: Pairs compared at once, per posting, before large groups are thinned out again; and how often.
@@ -102,10 +103,10 @@ def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 lists = lambda values, counts: pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(values))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, end - start), pa.array(size), pa.array(node.view(np.int64), mask=size == 0),
-                     lists(keys[kept].view(np.int64), first), lists(parts.astype(np.int32), np.full(end - start, _PARTS))],
+                     lists(keys[kept].view(np.int64), first), lists(np.minimum(parts, 127).astype(np.int8), np.full(end - start, _PARTS))],
                     ["doc_id", "n_shingles", "node", "prefix", "parts"])
 
-    return docs.mapInArrow(prefix, "doc_id long, n_shingles long, node long, prefix array<long>, parts array<int>")
+    return docs.mapInArrow(prefix, "doc_id long, n_shingles long, node long, prefix array<long>, parts array<tinyint>")
 
 
 def _compare(pairs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -134,7 +135,7 @@ def _compare(pairs: DataFrame, n: int, percent: int) -> DataFrame:
 def _similar_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Apply the suffix filter to candidate pairs ``a, b``, fetch the texts and compare them."""
     side = lambda x: nodes.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parts").alias(f"parts_{x}"))
-    apart = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
+    apart = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.abs(x - y).cast("int")), F.lit(0), lambda s, x: s + x)
     total = F.col("n_a") + F.col("n_b")
     likely = stored(pairs.join(side("a"), "a").join(side("b"), "b")
                     .where(apart <= total - 2 * F.ceil(percent * total / (100 + percent))).select("a", "b"), "similar-pairs")
