@@ -2,13 +2,14 @@
 
 Written tables go below one shared root folder.  On a cluster that is the folder named by
 ``spark.checkpoint.dir`` (a shared file system that every executor and the driver can reach);
-when it is unset, Spark's warehouse folder is used, the same place ``saveAsTable`` writes to.
+it must be set there.  In local mode Spark's warehouse folder is used when it is unset.
 Each run writes into a fresh sub-folder, so a job never overwrites or removes earlier output.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +25,10 @@ def shared_root(spark: SparkSession) -> str:
     root = conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = conf.get("spark.sql.warehouse.dir", None)  # one machine, so any folder is shared
     if not root:
-        root = conf.get("spark.sql.warehouse.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 

@@ -27,8 +27,9 @@ def clean_events(spark: SparkSession, base: str) -> DataFrame:
     )
     # One pass writes both tables: mapped=true is the clean table, mapped=false the quarantine.
     run = new_run_dir(spark, "clean_events")
+    tagged = tagged.select(*CLEAN_COLUMNS, "mapped")
     write_table(tagged, run + "/events", partition_by=["mapped"])
-    return read_back(spark, run + "/events/mapped=true").select(*CLEAN_COLUMNS)
+    return read_back(spark, run + "/events", tagged.schema).where("mapped").select(*CLEAN_COLUMNS)
 
 
 _EVENTS_SQL = """

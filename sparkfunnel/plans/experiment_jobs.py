@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,36 @@ def arm_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def experiment_power(spark: SparkSession, base: str, power: float = 0.8) -> DataFrame:
+    """Sessions that each arm needs to detect an experiment's planned recovery at its alpha.
+
+    The planned treatment rate adds the recovered share of the control sessions lost at the target.
+    The needed sizes are NULL where they are undefined, as without control sessions or planned gain.
+    """
+    normal = NormalDist()
+    bounds = [F.lit(x) for k, v in experiment_params(spark, base).items() for x in (k, normal.inv_cdf(1 - v["alpha"] / 2))]
+    if not bounds:
+        return spark.createDataFrame([], "experiment_id int, control_sessions long, treatment_sessions long, control_needed double, treatment_needed double")
+    plans = read_experiments(spark, base).select("experiment_id", "target_stage", "target_reason", "control_share", "expected_recovery")
+    seen = ex.exposed_sessions(read_ab_exposures(spark, base), sessions(spark, base, columns=["converted", "exit_reason"]))
+    control = F.col("ab_group") == "control"
+    lost = (F.col("exited_at") == F.col("target_stage")) & (F.col("exit_reason") == F.col("target_reason"))
+    totals = seen.join(F.broadcast(plans), "experiment_id").groupBy("experiment_id").agg(
+        F.count_if(control).alias("controls"), F.count_if(F.col("ab_group") == "treatment").alias("treatments"),
+        F.count_if(control & (F.col("converted") == 1)).alias("won"), F.count_if(control & lost).alias("lost"))
+    c, p1, p2, q = (F.col(x) for x in ("control_share", "p1", "p2", "q"))
+    spread = F.try_divide(q * (1 - q), c * (1 - c))
+    each = F.try_divide(p1 * (1 - p1), c) + F.try_divide(p2 * (1 - p2), 1 - c)
+    root = F.try_divide(F.col("z") * F.sqrt(spread) + normal.inv_cdf(power) * F.sqrt(each), p2 - p1)
+    rates = (plans.join(totals, "experiment_id", "left")
+             .withColumn("p1", F.try_divide("won", "controls"))
+             .withColumn("p2", p1 + F.col("expected_recovery") * F.try_divide("lost", "controls"))
+             .withColumn("q", c * p1 + (1 - c) * p2).withColumn("z", F.create_map(*bounds)[F.col("experiment_id")])
+             .withColumn("needed", F.when(~F.isnan(root), root * root)))
+    return rates.select("experiment_id", F.coalesce("controls", F.lit(0)).alias("control_sessions"), F.coalesce("treatments", F.lit(0)).alias("treatment_sessions"),
+                        (c * F.col("needed")).alias("control_needed"), ((1 - c) * F.col("needed")).alias("treatment_needed"))
+
+
 def _tail_sql(z: str) -> str:
     """DuckDB text of the two-sided normal tail at ``z`` (Marsaglia's series, 150 terms)."""
     a = f"abs({z})"

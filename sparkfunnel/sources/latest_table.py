@@ -18,14 +18,15 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfunnel.config import collect_bounded
 from sparkfunnel.operators.sessions import latest_per_key
+from sparkfunnel.sources.writers import read_if_written
 
 _MAX_LOG_ROWS = 1_000_000
+_LOG = "batch_id string, seq int, snapshot string, committed_at timestamp_ntz"
 
 
 class LatestWinsTable:
@@ -37,10 +38,7 @@ class LatestWinsTable:
         self.schema = schema
 
     def _log(self):
-        try:
-            return collect_bounded(self.spark.read.parquet(self.path + "/_log"), _MAX_LOG_ROWS)
-        except AnalysisException:
-            return []
+        return collect_bounded(read_if_written(self.spark, self.path + "/_log", _LOG), _MAX_LOG_ROWS)
 
     def merged_batches(self) -> set:
         return {r["batch_id"] for r in self._log()}
@@ -74,7 +72,7 @@ class LatestWinsTable:
         stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         entries = [(str(b), seq, snap, stamp) for b in pending]
         self.spark.createDataFrame(
-            entries, "batch_id string, seq int, snapshot string, committed_at timestamp_ntz"
+            entries, _LOG
         ).coalesce(1).write.mode("append").parquet(self.path + "/_log")
         return pending
 

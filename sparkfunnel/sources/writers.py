@@ -7,6 +7,7 @@ the stored table instead of recomputing the whole plan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkfunnel.config import new_run_dir
@@ -35,6 +36,18 @@ def read_back(spark: SparkSession, path: str, schema=None, fmt: str = "parquet")
     return reader.load(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing was ever written there.  Any other
+    fault, such as a damaged file or a folder that has lost its files, is an error."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` into a fresh run folder of ``job`` and return the written table, so that later
     steps neither repeat the work nor depend on the executors that did it."""

@@ -24,10 +24,9 @@ from sparkfunnel.sources import read_back, write_table
 from sparkfunnel.sources.schemas import AB_EXPOSURES, SITE_EVENTS
 from sparkfunnel.streaming import runner
 
-# Sessions end after more than 30 minutes without events; Spark's session window closes at
-# last event + gap (exclusive), so one extra microsecond keeps a gap of exactly 30 minutes
-# inside the session.
-SESSION_GAP = "1800000001 microseconds"
+# Sessions end after more than 30 minutes without events.  Spark merges session windows that
+# touch, so events exactly 30 minutes apart share a session.
+SESSION_GAP = "30 minutes"
 
 
 def _staged_stream(spark: SparkSession, source: str, stages: Ladder, max_files: int | None) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkfunnel.sources.writers import read_if_written
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -53,10 +55,8 @@ def run_to_table(df: DataFrame, mode: str, sink: str, checkpoint: str, name: str
 
 
 def read_sink(spark: SparkSession, sink: str, schema) -> DataFrame:
-    try:
-        return spark.read.parquet(sink)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    """The rows that a stream has written; none if it has not written yet."""
+    return read_if_written(spark, sink, schema)
 
 
 def latest_per_key(rows: DataFrame, keys) -> DataFrame:
