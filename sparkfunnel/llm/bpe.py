@@ -33,9 +33,9 @@ _WIDE_SPACE = re.compile("[\x85\xA0  -     　]")
 _PIECE = regex.compile(r" |'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|[\x1C-\x1F]+")
 _NOT_NEWLINE = np.arange(256) != 0x0A
 #: Bytes of text encoded together.
-_TOGETHER = 4 << 20
+_TOGETHER = 1 << 20
 #: Words remembered by a task; beyond it, it starts anew.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 300_000
 
 
 def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -114,7 +114,7 @@ def _compare(pairs: DataFrame, n: int, percent: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            step = max(1, int(len(batch) * (4 << 20) / max(1, batch.nbytes)))
+            step = max(1, int(len(batch) * (2 << 20) / max(1, batch.nbytes)))
             for k in range(0, len(batch), step):
                 part = batch.slice(k, step)
                 sides = []
