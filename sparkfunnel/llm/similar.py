@@ -7,8 +7,9 @@ and a suffix filter (sizes of hash parts of both sets) before their whole sets a
 
 Equal sets are one node from the start.  The result needs linked groups, not every pair, so large
 groups are not expanded: while the groups that share an n-gram hold more pairs than the work budget
-allows, each only compares its members with one of them and leaves out those already linked.  What
-is left is joined pair by pair, so no link between different groups is lost.
+allows, each only compares its members with one of them and leaves out those already linked.  This
+ends once it no longer halves those pairs, as what is left then mostly differs.  The rest is joined
+pair by pair, so no link between different groups is lost.
 """
 
 from __future__ import annotations
@@ -163,7 +164,7 @@ def similar_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     members = stored(postings.join(several.select("gram"), "gram").withColumn("component", F.col("id")), "similar-postings")
     postings_count = members.count()
     budget = _PAIRS_PER_POSTING * postings_count
-    links, checked = [], None
+    links, checked, before = [], None, float("inf")
     for k in range(_ROUNDS + 1):
         by = members.groupBy("gram", "component").agg(F.count("*").alias("c")).groupBy("gram").agg(F.sum("c").alias("c"), F.sum(F.col("c") * F.col("c")).alias("own"))
         split = by.where(F.col("c") * F.col("c") > F.col("own"))
@@ -171,7 +172,8 @@ def similar_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
         open_pairs = split.agg(F.sum((F.col("c").cast("double") * F.col("c") - F.col("own")) / 2)).first()[0] or 0
         if not open_pairs:
             break
-        every = open_pairs <= (budget if k else postings_count) or k == _ROUNDS
+        every = open_pairs <= (budget if k else postings_count) or 2 * open_pairs > before or k == _ROUNDS
+        before = open_pairs
         row = F.struct("id", "n", "place", "component")
         if every:
             others = members.select("gram", row.alias("y"))
