@@ -197,3 +197,15 @@ def test_json_exit_reason(spark):
     df = spark.createDataFrame([(t,) for t in texts], "props string")
     got = [r.r for r in df.select(json_string_member("props", "exit_reason").alias("r")).collect()]
     assert got == ["slow_load", None, None, None, None, None, "high_price", None]
+
+
+def test_rfm_metrics_count_days_to_the_reference_date(spark):
+    from sparkfunnel.operators.rfm import rfm_metrics
+
+    rows = [(1, date(2024, 1, 1), 10.0), (1, date(2024, 1, 11), 5.255), (2, date(2024, 1, 21), None)]
+    df = spark.createDataFrame(rows, "shopper long, day date, total double")
+    metrics = lambda *reference: [tuple(r) for r in rfm_metrics(df, "shopper", "day", "total", *reference).orderBy("shopper").collect()]
+    assert [r[:3] for r in metrics()] == [(1, 11, 2), (2, 1, 1)]
+    later = metrics(date(2024, 2, 1))
+    assert [r[:3] for r in later] == [(1, 21, 2), (2, 11, 1)]
+    assert [r[3] for r in later] == [15.26, 0.0]
