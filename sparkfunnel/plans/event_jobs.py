@@ -214,7 +214,7 @@ def stage_dwell_times(spark: SparkSession, base: str, gap_minutes: int = 30) ->
     """Where sessions slow down rather than drop: for each pair of consecutive stages, the
     gap sessions that reach both (in order), with the mean and exact median seconds from the
     first event at the earlier stage to the first at the later one (3 decimals)."""
-    from sparkfunnel.operators.selection import interpolated_quantiles
+    from sparkfunnel.operators.selection import grouped_quantiles
 
     stages = ladder(spark, base)
     dwell = evo.stage_dwell(evo.staged_events(read_site_events(spark, base), stages), stages, gap_minutes * 60)
@@ -223,13 +223,8 @@ def stage_dwell_times(spark: SparkSession, base: str, gap_minutes: int = 30) ->
         r["step_idx"]: (r["n"], r["m"])
         for r in stored.groupBy("step_idx").agg(F.count("*").alias("n"), F.avg("seconds").alias("m")).collect()
     }
-    rows = []
-    for (i, s, _, _), (j, t, _, _) in zip(stages.steps, stages.steps[1:]):
-        if i not in summary:
-            continue
-        n, mean = summary[i]
-        (median,) = interpolated_quantiles(stored.where(F.col("step_idx") == F.lit(i)), "seconds", [0.5], n)
-        rows.append((s, t, n, mean, median))
+    medians = grouped_quantiles(stored, "step_idx", "seconds", [0.5], {i: n for i, (n, _) in summary.items()})
+    rows = [(s, t, *summary[i], *medians[i]) for (i, s, _, _), (_, t, _, _) in zip(stages.steps, stages.steps[1:]) if i in summary]
     out = spark.createDataFrame(rows, "from_stage string, to_stage string, sessions long, mean_seconds double, median_seconds double")
     return out.select("from_stage", "to_stage", "sessions",
                       round_half_even("mean_seconds", 3).alias("mean_seconds"),

@@ -208,7 +208,7 @@ def rfm_quantile_edges(spark: SparkSession, base: str) -> DataFrame:
     n = metrics.count()
     rows = []
     for metric in ("recency", "monetary"):
-        for k, e in enumerate(rfm.quintile_edges(metrics, metric, n, few_values=metric == "recency"), start=1):
+        for k, e in enumerate(rfm.quintile_edges(metrics, metric, n), start=1):
             rows.append((metric, k, e))
     return spark.createDataFrame(rows, "metric string, k int, edge double")
 
@@ -332,7 +332,7 @@ def repeat_purchase_interval(spark: SparkSession, base: str) -> DataFrame:
     orders do not land in one task.
     """
     from sparkfunnel.operators.events import epoch_micros, with_previous_time
-    from sparkfunnel.operators.selection import interpolated_quantiles
+    from sparkfunnel.operators.selection import grouped_quantiles
 
     p = purchases(spark, base).select("order_id", "shopper_id", "order_ts").withColumn("_us", epoch_micros("order_ts"))
     prev = with_previous_time(p, "shopper_id", "_us", "order_id", chunk_seconds=30 * 86_400)
@@ -345,10 +345,8 @@ def repeat_purchase_interval(spark: SparkSession, base: str) -> DataFrame:
     summary = stored.groupBy("cohort_idx").agg(
         F.count("*").alias("n"), F.count_distinct("shopper_id").alias("s"), F.avg("days").alias("m")
     ).collect()
-    rows = []
-    for r in sorted(summary, key=lambda r: r["cohort_idx"]):
-        (median,) = interpolated_quantiles(stored.where(F.col("cohort_idx") == F.lit(r["cohort_idx"])), "days", [0.5], r["n"])
-        rows.append((int(r["cohort_idx"]), r["n"], r["s"], r["m"], median))
+    medians = grouped_quantiles(stored, "cohort_idx", "days", [0.5], {r["cohort_idx"]: r["n"] for r in summary})
+    rows = [(int(r["cohort_idx"]), r["n"], r["s"], r["m"], *medians[r["cohort_idx"]]) for r in summary]
     out = spark.createDataFrame(rows, "cohort_idx int, repeat_purchases long, shoppers long, mean_days double, median_days double")
     return out.select(
         co.month_text("cohort_idx").alias("cohort_month"), "repeat_purchases", "shoppers",

@@ -6,12 +6,13 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from sparkfunnel.functions.hashing import keyed_uniform
 from sparkfunnel.operators.events import gap_sessions
 from sparkfunnel.operators.ranking import keyed_rank
-from sparkfunnel.operators.selection import order_statistics
+from sparkfunnel.operators.selection import grouped_order_statistics, grouped_quantiles, order_statistics
 from sparkfunnel.operators.stages import Ladder
 
 
@@ -35,6 +36,22 @@ def test_order_statistics_with_heavy_ties(spark):
         assert got[p][1] == int((vals < srt[p]).sum())
 
 
+def test_order_statistics_of_groups_over_several_passes(spark):
+    rng = np.random.default_rng(3)
+    groups = {"mostly one value": np.append(np.full(30_000, 2.0), rng.normal(2, 1, 5_000)), "spread": rng.normal(size=20_000),
+              "few": np.array([3.0, 1.0]), None: np.array([4.0, 4.0, -1.0])}
+    df = spark.createDataFrame(pd.DataFrame({"g": np.repeat(np.array(list(groups), object), [len(v) for v in groups.values()]),
+                                             "v": np.concatenate(list(groups.values()))}), "g string, v double")
+    wanted = {g: {0, len(v) // 3, len(v) // 2, len(v) - 1} for g, v in groups.items()}
+    got = grouped_order_statistics(df.union(spark.sql("SELECT 'few', CAST(NULL AS DOUBLE)")), "g", "v", wanted, few_rows=3)
+    for g, places in wanted.items():
+        for p in places:
+            value = np.sort(groups[g])[p]
+            assert got[g, p] == (value, int((groups[g] < value).sum()))
+    for g, (median, high) in grouped_quantiles(df, "g", "v", [0.5, 0.9]).items():
+        assert [median, high] == pytest.approx(list(np.quantile(groups[g], [0.5, 0.9])), abs=1e-12)
+
+
 def _brute_sessions(events, gap):
     out = []
     for v, g in events.groupby("visitor_id"):
