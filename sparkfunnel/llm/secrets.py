@@ -31,11 +31,14 @@ SHAPES = {
 }
 RANDOM = "random"
 _KEY_CHARACTERS = r"[A-Za-z0-9+/_-]{20,}"
+#: No encoding uses + or / together with - or _, so a run with both is cut at either pair.
+_URL_SAFE, _STANDARD = r"[A-Za-z0-9_-]{20,}", r"[A-Za-z0-9+/]{20,}"
 #: Encodings by alphabet, the narrowest first; each needs both digits and letters, or both cases.
 _ENCODINGS = [
     (r"^[0-9a-f]+$", "0123456789abcdef"),
     (r"^[0-9A-F]+$", "0123456789ABCDEF"),
     (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    (r"^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     (r"^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     (r"^[0-9A-Za-z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     (r"^[0-9A-Za-z+/]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/"),
@@ -63,6 +66,29 @@ def spans(text: Column, pattern: str, group: int, shortest: int) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
+def _candidates(text: Column) -> Column:
+    """Long runs of key characters.  A run that fits no single encoding gives its long parts between
+    ``+`` and ``/``, and those between ``-`` and ``_``; the two may overlap."""
+    def parts(run: Column) -> Column:
+        cut = F.concat(spans(run["value"], _URL_SAFE, 0, 20),
+                       F.filter(spans(run["value"], _STANDARD, 0, 20), lambda m: m["value"].rlike("[+/]")))
+        return F.transform(cut, lambda m: F.struct(
+            (run["start"] + m["start"]).alias("start"), (run["start"] + m["stop"]).alias("stop"), m["value"].alias("value")))
+
+    mixed = lambda run: run["value"].rlike("[+/]") & run["value"].rlike("[_-]")
+    return F.flatten(F.transform(spans(text, _KEY_CHARACTERS, 0, 20), lambda run: F.when(mixed(run), parts(run)).otherwise(F.array(run))))
+
+
+def _merged(found: Column) -> Column:
+    """Spans ``start, kind, stop`` of one kind in order, those that overlap as one."""
+    none = F.array().cast("array<struct<start:int,kind:int,stop:int>>")
+    last = lambda acc: F.get(acc, F.size(acc) - 1)
+    longer = lambda acc, m: F.struct(last(acc)["start"].alias("start"), m["kind"].alias("kind"), F.greatest(last(acc)["stop"], m["stop"]).alias("stop"))
+    return F.aggregate(F.array_sort(found), none, lambda acc, m: F.when(
+        last(acc)["stop"] > m["start"], F.concat(F.slice(acc, F.lit(1), F.size(acc) - 1), F.array(longer(acc, m)))
+    ).otherwise(F.concat(acc, F.array(m))))
+
+
 def randomness_p_value(value: Column) -> Column:
     """P-value of ``value`` being a uniformly random string of its encoding; null if it uses none."""
     mixed = (value.rlike("[0-9]") & value.rlike("[A-Za-z]")) | (value.rlike("[a-z]") & value.rlike("[A-Z]"))
@@ -117,7 +143,7 @@ def find_secrets(docs: DataFrame, dismissal_rate: float = 0.05, job: str = "secr
     text = F.coalesce("text", F.lit(""))
     of_kind = lambda k: lambda m: F.struct(m["start"], F.lit(k).alias("kind"), m["stop"])
     shaped = [F.transform(spans(text, *rule), of_kind(k)) for k, rule in enumerate(SHAPES.values())]
-    tested = F.transform(spans(text, _KEY_CHARACTERS, 0, 20), lambda m: F.struct(
+    tested = F.transform(_candidates(text), lambda m: F.struct(
         m["start"], m["stop"], _band(m["value"]).alias("band"), randomness_p_value(m["value"]).alias("p")))
     rows = docs.select("doc_id", F.concat(*shaped).alias("known"), tested.alias("tested"))
     free = lambda m, known: ~F.exists(known, lambda k: (k["start"] < m["stop"]) & (m["start"] < k["stop"]))
@@ -130,7 +156,7 @@ def find_secrets(docs: DataFrame, dismissal_rate: float = 0.05, job: str = "secr
     first = F.create_map(*(F.lit(x) for pair in dismissed.items() for x in pair)) if dismissed else None
     passes = lambda m: m["step"] < F.coalesce(first[m["band"]], F.lit(_LAST_STEP + 1)) if first is not None else F.lit(True)
     random = F.transform(F.filter("tested", passes), lambda m: F.struct(m["start"], F.lit(len(SHAPES)).alias("kind"), m["stop"]))
-    return rows.select("doc_id", F.array_sort(F.concat("known", random)).alias("secrets"))
+    return rows.select("doc_id", F.array_sort(F.concat("known", _merged(random))).alias("secrets"))
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
