@@ -1,8 +1,10 @@
 """Pseudonyms for personal data that keep its format.
 
-Card and account numbers, phone numbers, social security numbers, IP addresses, dates and the names in
-e-mail addresses are checked, turned into a number within the range of their format, and permuted there
-by a keyed Feistel network.  The pseudonym is a valid value of the same format, equal values get equal
+Card and account numbers, IBANs, phone numbers, social security numbers, IP addresses, dates and the
+names in e-mail addresses are checked, turned into a number within the range of their format, and permuted
+there by a keyed Feistel network.  Phone numbers are international ones with a leading ``+``, ten-digit
+North American ones, and others with a leading 0 and an area code set apart.  Slashed or dotted dates are
+day first, or month first where that is no date.  The pseudonym is a valid value of the same format, equal values get equal
 pseudonyms in all documents however they are spaced, and who holds the key can reverse the mapping.
 """
 
@@ -21,14 +23,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(?=@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)")
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
 _NUMBER = re.compile(r"""
     (?<![\w.+-])(?:
       (?P<ip>[0-9]{1,3}(?:\.[0-9]{1,3}){3})(?![0-9]|\.[0-9])
-    | (?P<iso>[0-9]{4}-[0-9]{2}-[0-9]{2})(?![\w-])
-    | (?P<day>[0-9]{2}([./])[0-9]{2}\4[0-9]{4})(?![\w/])
+    | (?P<iso>[0-9]{4}-[0-9]{2}-[0-9]{2})(?=T[0-9]{2}|(?![\w-]))
+    | (?P<day>[0-9]{2}([./])[0-9]{2}\4[0-9]{4})(?=T[0-9]{2}|(?![\w/]))
     | (?P<ssn>[0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])
     | (?P<phone>\+[0-9]{1,3}[ -]?(?:\([0-9]{2,4}\)[ -]?)?[0-9]{2,4}(?:[ -]?[0-9]{2,4}){1,4})(?![0-9])
     | (?P<account>[0-9](?:[ -]?[0-9]){12,18})(?![\w-])
+    | (?P<national>(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\)[ -]?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4})(?![\w-]|\.[0-9])
+    | (?P<trunk>(?:\(0[1-9][0-9]{0,3}\)[ ]?|0[1-9][0-9]{0,3}[ /-])[0-9]{2,8}(?:[ -][0-9]{2,4}){0,3})(?![\w-]|[ .:/][0-9])
+    | (?P<iban>(?=[A-Z]{2}[0-9]{2})(?:""" + "|".join(
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:[ ]?[A-Z0-9]){{{n - 4}}}" for n, countries in _IBAN_LENGTHS.items()) + r"""))(?![\w-])
     )""", re.VERBOSE)
 _FIRST_DAY, _DAYS = dt.date(1900, 1, 1).toordinal(), 73_049  # to the end of 2099
 _ROUNDS = 8
@@ -76,6 +88,16 @@ def _ssn_valid(digits: str) -> bool:
     return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
 
 
+def _american(digits: str) -> bool:
+    """Whether digits after the country code 1 are a North American phone number."""
+    return len(digits) == 11 and digits[0] == "1" and digits[1] > "1" and digits[4] > "1"
+
+
+def iban_check(country: str, account: str) -> int:
+    """The check digits of an IBAN without spaces."""
+    return 98 - int("".join(str(int(c, 36)) for c in f"{account}{country}00")) % 97
+
+
 class Pseudonyms:
     """Replaces personal data in texts with one key.  ``backwards`` restores the originals."""
 
@@ -92,25 +114,43 @@ class Pseudonyms:
         new = iter(head + f"{self._move(f'{use}:{head}', 10**n, int(digits[fixed:]), lambda x: allowed(f'{head}{x:0{n}d}')):0{n}d}")
         return re.sub("[0-9]", lambda _: next(new), text)
 
-    def _name(self, text: str) -> str:
-        """Permute the letters and digits of an e-mail name, each within its kind."""
+    def _name(self, text: str, use: str = "email") -> str:
+        """Permute the letters and digits of an e-mail name or account, each within its kind."""
         kinds = [(ord(first), size) for c in text for first, size in (("a", 26), ("A", 26), ("0", 10)) if 0 <= ord(c) - ord(first) < size]
         x = 0
         for c, (first, size) in zip(filter(str.isalnum, text), kinds):
             x = x * size + ord(c) - first
-        x = self._move(f"email:{''.join(chr(first) for first, _ in kinds)}", prod(size for _, size in kinds), x)
+        x = self._move(f"{use}:{''.join(chr(first) for first, _ in kinds)}", prod(size for _, size in kinds), x)
         new = []
         for first, size in reversed(kinds):
             x, place = divmod(x, size)
             new.append(chr(first + place))
         return re.sub("[A-Za-z0-9]", lambda _: new.pop(), text)
 
-    def _date(self, text: str, form: str) -> str:
-        try:
-            day = dt.datetime.strptime(text, form).toordinal() - _FIRST_DAY
-        except ValueError:
+    def _iban(self, text: str) -> str:
+        """Permute the account and renew the check digits.  Wrong ones stay wrong by as much; without spaces
+        such a text is taken for something else."""
+        country, given, account = text[:2], int(text[2:4]), text[4:]
+        wrong = given - iban_check(country, account.replace(" ", ""))
+        if wrong and " " not in text:
             return text
-        return dt.date.fromordinal(self._move("date", _DAYS, day) + _FIRST_DAY).strftime(form) if 0 <= day < _DAYS else text
+        account = self._name(account, f"iban:{country}")
+        return f"{country}{(iban_check(country, account.replace(' ', '')) + wrong) % 100:02d}{account}"
+
+    def _date(self, text: str, *forms: str) -> str:
+        """Permute a date in the first of the forms that it fits.  Days after the 12th stay so, which tells
+        month-first dates from day-first ones."""
+        for form in forms:
+            try:
+                date = dt.datetime.strptime(text, form)
+            except ValueError:
+                continue
+            day, late = date.toordinal() - _FIRST_DAY, date.day > 12
+            if not 0 <= day < _DAYS:
+                return text
+            new = self._move("date", _DAYS, day, lambda x: (dt.date.fromordinal(x + _FIRST_DAY).day > 12) == late)
+            return dt.date.fromordinal(new + _FIRST_DAY).strftime(form)
+        return text
 
     def _number(self, match: re.Match) -> str:
         text, kind = match[0], match.lastgroup
@@ -119,14 +159,24 @@ class Pseudonyms:
             if max(parts) > 255 or text != ".".join(map(str, parts)):
                 return text
             return ".".join(map(str, self._move("ip", 1 << 32, int.from_bytes(bytes(parts))).to_bytes(4)))
-        if kind in ("iso", "day"):
-            return self._date(text, "%Y-%m-%d" if kind == "iso" else f"%d{text[2]}%m{text[2]}%Y")
+        if kind == "iso":
+            return self._date(text, "%Y-%m-%d")
+        if kind == "day":
+            return self._date(text, f"%d{text[2]}%m{text[2]}%Y", f"%m{text[2]}%d{text[2]}%Y")
+        if kind == "iban":
+            return self._iban(text)
         digits = re.sub("[^0-9]", "", text)
         if kind == "ssn":
             return self._digits("ssn", text, 0, _ssn_valid) if _ssn_valid(digits) else text
         if kind == "phone":
             country = re.match(r"\+([0-9]{1,3}?)(?=[ (-]|[0-9]{7,}$)", text)
-            return self._digits("phone", text, len(country[1]) if country else 1) if 8 <= len(digits) <= 15 else text
+            american = _american(digits)  # these are linked with numbers that leave out the country code
+            return self._digits("phone", text, len(country[1]) if country and not american else 1,
+                                lambda d: _american(d) == american) if 8 <= len(digits) <= 15 else text
+        if kind == "national":
+            return self._digits("phone", f"1{text}", 1, _american)[1:] if len(digits) == 10 else self._digits("phone", text, 1, _american)
+        if kind == "trunk":
+            return self._digits("trunk", text, 1, lambda d: d[1] != "0") if 9 <= len(digits) <= 12 else text
         card = luhn_valid(digits)  # a card stays a card, another number stays none
         return self._digits("card" if card else "account", text, 0, lambda d: luhn_valid(d) == card)
 
