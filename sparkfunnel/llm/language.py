@@ -1,6 +1,6 @@
-"""Language identification with one bitmask Bloom filter for all languages.
+"""Language identification with bitmask Bloom filters, one for every 64 languages.
 
-The filter is an array of slots, each a bitmask with one bit per language.  A letter n-gram is
+A filter is an array of slots, each a bitmask with one bit per language.  A letter n-gram is
 stored by setting its languages' bits in a few slots picked by hashing; AND-ing those slots again
 returns every language that contains the n-gram in one lookup.  A text's n-grams vote with these
 bits, the votes are corrected for the share that each language's bit collects by chance, and the
@@ -29,15 +29,15 @@ UNKNOWN = "und"
 #: Letters are a-z and every byte of a character beyond ASCII; all else separates words.
 _FOLDED = np.array([b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256)], np.uint8)
 _ORDERS = (3, 4)
-MAX_LANGUAGES = 64
+_BITS = 64
 
 
 class LanguageFilter(NamedTuple):
-    """``languages`` by falling number of sampled documents, the bitmask ``slots`` (their count is a
-    power of two), the number of ``probes`` per n-gram, and each language's share of ``chance`` hits."""
+    """``languages`` by falling number of sampled documents, the bitmask ``slots`` of
+    every 64 of them (their count is a power of two), the number of ``probes`` per n-gram, and each language's share of ``chance`` hits."""
 
     languages: list[str]
-    slots: np.ndarray
+    slots: list[np.ndarray]
     probes: int
     chance: np.ndarray
 
@@ -89,12 +89,10 @@ def learn_filter(docs: DataFrame, docs_per_language: int = 1500, grams_per_langu
     are less than ``shared`` times as frequent there as in the language that uses them most.
     """
     docs = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
-    sizes = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+    sizes = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     languages = [r["lang"] for r in sizes]
     if not languages:
-        return LanguageFilter([], np.zeros(slots, np.uint64), probes, np.zeros(0))
+        return LanguageFilter([], [], probes, np.zeros(0))
     share = F.create_map(*(F.lit(x) for r in sizes for x in (r["lang"], min(1.0, docs_per_language / r["count"]))))
     sample = docs.where(keyed_uniform("doc_id", "language sample") < share[F.col("lang")])
     counts = (sample.select("lang", "text").mapInArrow(_count_grams, "lang string, gram long, n long")
@@ -103,18 +101,20 @@ def learn_filter(docs: DataFrame, docs_per_language: int = 1500, grams_per_langu
     ranked = (counts.withColumn("p", F.col("n") / F.sum("n").over(each))
               .withColumn("place", F.row_number().over(each.orderBy(F.desc("n"), "gram")))
               .where(F.col("place") <= grams_per_language))
-    frequent: dict[str, dict[int, float]] = {lang: {} for lang in languages}
-    best: dict[int, float] = {}
-    for r in ranked.select("lang", "gram", "p").toLocalIterator():
-        frequent[r["lang"]][r["gram"]] = r["p"]
-        best[r["gram"]] = max(best.get(r["gram"], 0.0), r["p"])
-    masks = np.zeros(slots, np.min_scalar_type((1 << len(languages)) - 1))
-    for bit, lang in enumerate(languages):
-        kept = np.array([g for g, p in frequent[lang].items() if p >= shared * best[g]], np.uint32)
-        for slot in _slots(kept, probes, slots):
-            np.bitwise_or.at(masks, slot, masks.dtype.type(1 << bit))
-    filled = np.array([np.mean(masks & masks.dtype.type(1 << bit) > 0) for bit in range(len(languages))])
-    return LanguageFilter(languages, masks, probes, filled**probes)
+    kept = ranked.withColumn("best", F.max("p").over(Window.partitionBy("gram"))).where(F.col("p") >= shared * F.col("best"))
+    table = kept.select("lang", "gram").toArrow()
+    spoken = pc.index_in(table.column("lang"), value_set=pa.array(languages, pa.string())).to_numpy()
+    grams = table.column("gram").to_numpy().astype(np.uint32)
+    filters, filled = [], []
+    for first in range(0, len(languages), _BITS):
+        n = min(_BITS, len(languages) - first)
+        masks = np.zeros(slots, np.min_scalar_type((1 << n) - 1))
+        for bit in range(n):
+            for slot in _slots(grams[spoken == first + bit], probes, slots):
+                np.bitwise_or.at(masks, slot, masks.dtype.type(1 << bit))
+            filled.append(np.mean(masks & masks.dtype.type(1 << bit) > 0))
+        filters.append(masks)
+    return LanguageFilter(languages, filters, probes, np.array(filled)**probes)
 
 
 def _has_letter(text: str | None) -> bool:
@@ -127,10 +127,11 @@ def _identify(column: pa.Array, known: LanguageFilter) -> tuple[list[str], np.nd
         total = sum(np.add.reduceat(keep, at, dtype=np.int64) for _, keep in grams)
         votes = np.zeros((end - start, max(1, len(known.languages))))
         for codes, keep in grams:
-            found = np.bitwise_and.reduce([known.slots[s] for s in _slots(codes, known.probes, len(known.slots))])
-            found[~keep] = 0
-            for bit in range(len(known.languages)):
-                votes[:, bit] += np.add.reduceat(found & found.dtype.type(1 << bit) > 0, at, dtype=np.int64)
+            for first, masks in zip(range(0, len(known.languages), _BITS), known.slots):
+                found = np.bitwise_and.reduce([masks[s] for s in _slots(codes, known.probes, len(masks))])
+                found[~keep] = 0
+                for bit in range(min(_BITS, len(known.languages) - first)):
+                    votes[:, first + bit] += np.add.reduceat(found & found.dtype.type(1 << bit) > 0, at, dtype=np.int64)
         for bit, chance in enumerate(known.chance):
             votes[:, bit] = np.maximum(votes[:, bit] - chance * total, 0) / (1 - chance)
         best = votes.argmax(1)
