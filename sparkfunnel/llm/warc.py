@@ -93,21 +93,21 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 0, date:
     digests = stored(pages.select("page_id", F.sha1("html").alias("digest"), F.octet_length("html").alias("size")), "warc-digests")
     firsts = digests.where((F.col("size") >= least_revisit) & F.col("page_id").isNotNull()).groupBy("digest").agg(
         F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last").drop("last")
-    revisits = digests.join(firsts, "digest").where("page_id > first").select("page_id", "first").distinct()
+    revisits = digests.join(firsts, "digest").where("page_id > first").select("page_id", "first", "digest").distinct()
     total = digests.agg(F.sum("size")).first()[0] or 0
     shards = 1 + total // shard_bytes
     sample = sorted(r[0] for r in digests.where("page_id IS NOT NULL").select("page_id").distinct()
                     .orderBy(F.xxhash64("page_id"), "page_id").limit(_SAMPLE).collect()) if shards > 1 else []
     bounds = sorted({sample[len(sample) * k // shards] for k in range(1, shards)}) if sample else []
     empty = F.lit(None).cast("string")
-    rows = (pages.select("page_id", F.lit(None).cast("long").alias("first"), "url", "html")
-            .union(revisits.select("page_id", "first", empty, empty))
+    rows = (pages.select("page_id", F.lit(None).cast("long").alias("first"), empty.alias("digest"), "url", "html")
+            .union(revisits.select("page_id", "first", "digest", empty, empty))
             .withColumn("shard", _shard(F.col("page_id"), bounds)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(f"{root}/temporary", recursive=True)
-        done, shard, number, buffer, count, note = [], None, 0, io.BytesIO(), 0, (None, None)
+        done, shard, number, buffer, count, note = [], None, 0, io.BytesIO(), 0, (None, {})
 
         def close():
             raw = buffer.getvalue()
@@ -118,15 +118,17 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 0, date:
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                page_id, first, url, html, own = row
-                if html is None:  # tells that the page that follows is a revisit
-                    note = (page_id, first)
+                page_id, first, digest, url, html, own = row
+                if html is None:  # tells that the page that follows is a revisit if it has this payload
+                    note = (page_id, (note[1] if note[0] == page_id else {}) | {digest: first})
                     continue
                 if count and (own != shard or buffer.tell() >= file_bytes):
                     close()
                     number, buffer, count = (number + 1 if own == shard else 0), io.BytesIO(), 0
                 shard = own
-                record = _record(page_id, url, html.encode(), note[1] if note[0] == page_id else None, date)
+                payload = html.encode()
+                earlier = note[1].get(hashlib.sha1(payload).hexdigest()) if note[0] == page_id and note[1] else None
+                record = _record(page_id, url, payload, earlier, date)
                 buffer.write(gzip.compress(record, 6, mtime=0))
                 count += 1
         if count:
