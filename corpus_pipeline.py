@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from sparkfunnel.llm.bpe import encode_texts, vocabulary_file
 from sparkfunnel.llm.joins import few_ids
 from sparkfunnel.llm.language import UNKNOWN, identify_languages, learn_filter
-from sparkfunnel.llm.phrases import find_test_items
+from sparkfunnel.llm.phrases import find_test_items, most_covered_by_one
 from sparkfunnel.llm.secrets import mask_secrets
 from sparkfunnel.llm.similar import similar_groups
 from sparkfunnel.sources.writers import stored
 
 #: Smallest share of a text's letter n-grams that its language must explain; ordinary text has over 0.5.
 LEAST_LANGUAGE_SCORE = 0.3
+#: Words in a row that show that a benchmark item was copied.
+COPIED_WORDS = 10
+#: Share of a document's words that a shorter item must cover; answers such as "yes" occur in any text.
+LEAST_SHORT_ITEM_SHARE = 0.5
 
 
 def _without(docs: DataFrame, ids: DataFrame, job: str) -> DataFrame:
@@ -48,9 +52,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def not_in_benchmark(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that contain ten consecutive words, or all words, of an item of ``benchmark``."""
-    found = find_test_items(docs, spark.read.parquet(f"{base}/benchmark.parquet"))
-    return _without(docs, found.where(F.size("matches") > 0), "pipeline-contaminated")
+    """Drop documents that contain ten consecutive words of an item of ``benchmark``, and those of whose
+    words a shorter item covers at least half."""
+    found = find_test_items(docs, spark.read.parquet(f"{base}/benchmark.parquet"), COPIED_WORDS)
+    copied = F.exists("matches", lambda m: m["length"] >= COPIED_WORDS)
+    mostly = most_covered_by_one(F.col("matches")) >= LEAST_SHORT_ITEM_SHARE * F.col("n_words")
+    return _without(docs, found.where((F.size("matches") > 0) & (copied | mostly)), "pipeline-contaminated")
 
 
 def secrets_masked(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -193,6 +193,19 @@ def covered_words(matches: Column) -> Column:
         (acc["n"] + F.greatest(F.lit(0), stop(m) - F.greatest(acc["end"], m["start"]))).alias("n")))["n"]
 
 
+def most_covered_by_one(matches: Column) -> Column:
+    """How many words of a document the item that covers most of them does."""
+    start = F.struct(F.lit(None).cast("long").alias("item"), F.lit(0).alias("end"), F.lit(0).alias("n"), F.lit(0).alias("most"))
+    ordered = F.array_sort(F.transform(matches, lambda m: F.struct(m["item_id"], m["start"], (m["start"] + m["length"]).alias("stop"))))
+
+    def add(acc: Column, m: Column) -> Column:
+        same = acc["item"].eqNullSafe(m["item_id"])
+        n = F.when(same, acc["n"] + F.greatest(F.lit(0), m["stop"] - F.greatest(acc["end"], m["start"]))).otherwise(m["stop"] - m["start"])
+        return F.struct(m["item_id"].alias("item"), m["stop"].alias("end"), n.alias("n"), F.greatest(acc["most"], n).alias("most"))
+
+    return F.aggregate(ordered, start, add)["most"]
+
+
 def find_test_items(docs: DataFrame, items: DataFrame, length: int = 10, pass_bytes: int = PASS_BYTES) -> DataFrame:
     """Match every document against all runs of ``length`` words of the test items.
 
