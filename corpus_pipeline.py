@@ -36,6 +36,15 @@ def _without(docs: DataFrame, ids: DataFrame, job: str) -> DataFrame:
     return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
 
 
+def _distinct_rows(docs: DataFrame) -> DataFrame:
+    """One row for each ``doc_id`` and text.  Only rows whose id occurs again are shuffled."""
+    again = stored(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_again")), "pipeline-repeated-ids")
+    if again.isEmpty():
+        return docs
+    again, same = few_ids(again), F.col("doc_id").eqNullSafe(F.col("_again"))
+    return docs.join(again, same, "left_anti").union(docs.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep documents that are written in one of the languages that ``lang`` names across the table.
     Texts that are null or have no letter go."""
@@ -46,7 +55,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies (five words, similarity 0.8)."""
+    """Keep the document with the smallest id of each group of near copies (five words, similarity 0.8),
+    and one row of those that repeat id and text."""
+    docs = _distinct_rows(docs)
     groups = similar_groups(docs, n=5, percent=80)
     return _without(docs, groups.where("doc_id <> component_id"), "pipeline-copies")
 

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfunnel.functions.numeric import normal_two_sided_tail, normal_upper_tail
-from sparkfunnel.llm.joins import few_ids
 from sparkfunnel.sources.writers import stored
 
 #: Pattern and the shortest value (its last group) that counts, in the order that breaks ties.
@@ -132,23 +131,25 @@ def dismissal_steps(tested: DataFrame, rate: float) -> dict[int, int]:
     return {r["band"]: r["step"] for r in passed.groupBy("band").agg(F.min("step").alias("step")).collect()}
 
 
-def find_secrets(docs: DataFrame, dismissal_rate: float = 0.05, job: str = "secret-spans") -> DataFrame:
+def find_secrets(docs: DataFrame, dismissal_rate: float = 0.05, job: str = "secret-spans", whole_rows: bool = False) -> DataFrame:
     """Secrets of every row of ``doc_id, text``: ``doc_id, secrets``, an array of ``start, kind, stop``
     ordered by start and then by kind (a number: the shapes in their order, then ``random``).
 
     A null text counts as empty.  A random string that touches a span of a known shape is not
     reported again.  The spans are stored once in the shared folder, as the dismissal rule needs the
     p-values of all documents; rows are treated one by one, so repeated rows give repeated results.
+    With ``whole_rows`` each result also has all columns of its row, as the struct ``row``.
     """
     text = F.coalesce("text", F.lit(""))
     of_kind = lambda k: lambda m: F.struct(m["start"], F.lit(k).alias("kind"), m["stop"])
     shaped = [F.transform(spans(text, *rule), of_kind(k)) for k, rule in enumerate(SHAPES.values())]
     tested = F.transform(_candidates(text), lambda m: F.struct(
         m["start"], m["stop"], _band(m["value"]).alias("band"), randomness_p_value(m["value"]).alias("p")))
-    rows = docs.select("doc_id", F.concat(*shaped).alias("known"), tested.alias("tested"))
+    row = ["row"] if whole_rows else []
+    rows = docs.select("doc_id", *(F.struct(*docs.columns).alias(name) for name in row), F.concat(*shaped).alias("known"), tested.alias("tested"))
     free = lambda m, known: ~F.exists(known, lambda k: (k["start"] < m["stop"]) & (m["start"] < k["stop"]))
     step = lambda p: F.floor(F.least(F.lit(float(_LAST_STEP)), -_STEPS * F.ln(F.greatest(p, F.lit(1e-300))))).cast("int")
-    rows = rows.select("doc_id", "known", F.transform(
+    rows = rows.select("doc_id", *row, "known", F.transform(
         F.filter("tested", lambda m: m["p"].isNotNull() & free(m, F.col("known"))),
         lambda m: F.struct(m["start"], m["stop"], m["band"], step(m["p"]).alias("step"))).alias("tested"))
     rows = stored(rows, job)
@@ -156,21 +157,22 @@ def find_secrets(docs: DataFrame, dismissal_rate: float = 0.05, job: str = "secr
     first = F.create_map(*(F.lit(x) for pair in dismissed.items() for x in pair)) if dismissed else None
     passes = lambda m: m["step"] < F.coalesce(first[m["band"]], F.lit(_LAST_STEP + 1)) if first is not None else F.lit(True)
     random = F.transform(F.filter("tested", passes), lambda m: F.struct(m["start"], F.lit(len(SHAPES)).alias("kind"), m["stop"]))
-    return rows.select("doc_id", F.array_sort(F.concat("known", _merged(random))).alias("secrets"))
+    return rows.select("doc_id", *row, F.array_sort(F.concat("known", _merged(random))).alias("secrets"))
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """Replace every secret in ``text`` of ``docs`` (with unique ids ``doc_id``) by ``mask``; secrets that
+    """Replace every secret in ``text`` of ``docs`` (``doc_id, text``) by ``mask``; secrets that
     overlap get one mask.  Texts without secrets, and all other columns, stay as they are."""
-    found = stored(find_secrets(docs).where(F.size("secrets") > 0).withColumnRenamed("doc_id", "_secret_id"), "secrets-found")
-    joined = docs.join(few_ids(found), F.col("doc_id") == F.col("_secret_id"), "left")
+    found = find_secrets(docs, whole_rows=True)
+    text = F.col("row")["text"]
     begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     skip = lambda acc, m: F.struct(F.greatest(acc["at"], m["stop"]).alias("at"), acc["text"])
     cut = lambda acc, m: F.struct(m["stop"].alias("at"), F.concat(
-        acc["text"], F.substring(F.col("text"), acc["at"] + 1, m["start"] - acc["at"]), F.lit(mask)).alias("text"))
+        acc["text"], F.substring(text, acc["at"] + 1, m["start"] - acc["at"]), F.lit(mask)).alias("text"))
     masked = F.aggregate("secrets", begin, lambda acc, m: F.when(m["start"] < acc["at"], skip(acc, m)).otherwise(cut(acc, m)),
-                         lambda acc: F.concat(acc["text"], F.substring(F.col("text"), acc["at"] + 1, F.length("text"))))
-    return joined.withColumn("text", F.when(F.col("secrets").isNull(), F.col("text")).otherwise(masked)).select(*docs.columns)
+                         lambda acc: F.concat(acc["text"], F.substring(text, acc["at"] + 1, F.length(text))))
+    masked = F.when(F.size("secrets") == 0, text).otherwise(masked)
+    return found.select(*(masked.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def _listed(secrets: Column) -> Column:
