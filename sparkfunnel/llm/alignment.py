@@ -14,6 +14,7 @@ all documents, which are gathered outside of memory:
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import re
@@ -212,7 +213,7 @@ _ROW = ("doc_id {id}, block long, place int, n_a long, n_b long, n_groups long,
         "part int, pairs array<binary>, records binary")
 
 
-def _align(docs: DataFrame, first_path: str, second_path: str) -> DataFrame:
+def _align(docs: DataFrame, first_path: str, second_path: str, digest: bool) -> DataFrame:
     """Documents with their counts and groups, and in rows of their own the runs of every block."""
     spark = docs.sparkSession
     with open(first_path, encoding="utf-8") as f, open(second_path, "rb") as g:
@@ -228,6 +229,8 @@ def _align(docs: DataFrame, first_path: str, second_path: str) -> DataFrame:
             for a, b in zip(edges, np.append(edges[1:], len(batch))):
                 part = batch.slice(a, b - a)
                 rows, places, pairs = aligner.align(part.column("text").to_pylist())
+                if digest:
+                    rows["groups"] = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in rows["groups"]]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.full(len(part), block)), pa.array(np.arange(len(part), dtype=np.int32)),
                      *map(pa.array, rows.values()), *(pa.nulls(len(part), f.type) for f in runs_schema)],
@@ -287,17 +290,17 @@ def _sum_shares(table: pa.Table) -> pa.Table:
                      "n_best": sums[0], "count_sum": sums[1]})
 
 
-def align_tokens(docs: DataFrame, first_path: str, second_path: str) -> DataFrame:
+def align_tokens(docs: DataFrame, first_path: str, second_path: str, digest: bool = False) -> DataFrame:
     """Align the tokens of ``doc_id, text``: ``doc_id, n_a, n_b`` (tokens), ``n_groups, n_links, n_best``
     (links of the pair that its second id is most often linked in, ties included), ``count_sum`` (of every
     link's pair, how often it is linked in the whole table) and ``groups`` (``a1,a2|b1;a3|b2,b3``: ids of
-    both tokenizers in order).
+    both tokenizers in order), or with ``digest`` the SHA-256 of that text.
 
     ``first_path`` is a byte-level BPE vocabulary in JSON form, ``second_path`` a SentencePiece model.
     Texts that are null or empty, or that a tokenizer doesn't give back byte for byte behind a space, have
     no tokens: zeros and empty groups.  Repeated rows count each; other columns are left out.
     """
-    aligned = stored(_align(docs, first_path, second_path), "token-alignment")
+    aligned = stored(_align(docs, first_path, second_path, digest), "token-alignment")
     runs = aligned.where("part IS NOT NULL")
     weight = F.aggregate("pairs", F.length("records"), lambda n, p: n + F.length(p))
     slices = {r["part"]: 1 + r["bytes"] // SLICE for r in runs.groupBy("part").agg(F.sum(weight).alias("bytes")).collect()}
@@ -321,6 +324,5 @@ def align_tokens(docs: DataFrame, first_path: str, second_path: str) -> DataFram
 def document_alignments(spark: SparkSession, base: str) -> DataFrame:
     """Alignment of every document's tokens, the groups as SHA-256 (empty without tokens)."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select(F.col("doc_id").cast("long"), "text")
-    found = align_tokens(docs, vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return found.select(*(c for c in found.columns if c != "groups"), digest.alias("groups_sha256"))
+    found = align_tokens(docs, vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")

@@ -147,4 +147,7 @@ def test_tokens_of_two_tokenizers_line_up(docs, none, monkeypatch, slice_bytes):
     assert alignment.align_tokens(none, *paths).count() == 0
     found = alignment.align_tokens(docs, *paths).collect()
     assert Counter(map(tuple, found)) == Counter(alignment_by_hand(TEXTS))
+    sha = lambda groups: hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+    digests = alignment.align_tokens(docs, *paths, digest=True).collect()
+    assert Counter(r["groups"] for r in digests) == Counter(sha(r["groups"]) for r in found)
     assert alignment.align_tokens(docs.where("text IS NULL"), *paths).first()["count_sum"] == 0
