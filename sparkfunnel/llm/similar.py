@@ -5,6 +5,10 @@ similar enough then share an n-gram within their first few, so only these prefix
 Pairs must also pass a length filter, a positional filter (what can still follow the shared n-gram)
 and a suffix filter (sizes of hash parts of both sets) before their whole sets are compared, once.
 
+The order knows the frequent n-grams from summaries of every task.  Those that summaries miss, such as lines
+that a thousand documents share, would count as rare and crowd the prefixes.  So a first round of prefixes
+is only counted, and its crowded n-grams go behind the rare ones before the prefixes are stored and joined.
+
 Equal sets are one node from the start.  The result needs linked groups, not every pair, so large
 groups are not expanded: while the groups that share an n-gram hold more pairs than the work budget
 allows, each only compares its members with one of them and leaves out those already linked.  This
@@ -28,8 +32,12 @@ from sparkfunnel.sources.writers import stored
 
 #: Parts of a set whose sizes are compared before the sets are; sizes are cut off at 127, which keeps the bound.
 _PARTS = 256
-#: N-grams known as frequent: counted by each task, reported by each task, and used for the order.
-_COUNTED, _REPORTED, _FREQUENT = 1 << 16, 1 << 10, 10_000
+#: N-grams counted by each task, reported by each task, and known to the order as frequent or crowded (8 bytes each).
+_COUNTED, _REPORTED, _FREQUENT = 1 << 18, 1 << 14, 1 << 18
+#: Prefixes that may share an n-gram before it counts as crowded.
+_CROWDED = 16
+#: In the order, rare n-grams have their hash without its last bits as number, and known ones follow from 2^62 on.
+_RARE, _KNOWN = np.uint64(2), np.uint64(1 << 62)
 #: Pairs compared at once, per posting, before large groups are thinned out again; and how often.
 _PAIRS_PER_POSTING, _ROUNDS = 20, 4
 
@@ -52,15 +60,21 @@ def _by_row(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[order], rows[order]
 
 
+def _most_frequent(counts: DataFrame) -> np.ndarray:
+    """The n-grams of ``gram, n`` with the highest counts, by rising count."""
+    top = counts.where(F.col("n") > _CROWDED).orderBy(F.desc("n"), "gram").limit(_FREQUENT).select("gram").toArrow()
+    return top.column("gram").to_numpy()[::-1].view(np.uint64)
+
+
 def frequent_grams(docs: DataFrame, n: int) -> np.ndarray:
-    """Hashes of the most frequent n-grams by rising count.  Each task keeps a bounded summary of the
+    """The order's numbers of the most frequent n-grams by rising count.  Each task keeps a bounded summary of the
     counts over all its documents, so counts may be a little low; that only affects speed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             for _, _, data, at in blocks(batch.column("text")):
-                new, often = np.unique(gram_sets(data, at, n)[0], return_counts=True)
+                new, often = np.unique(gram_sets(data, at, n)[0] >> _RARE, return_counts=True)
                 keys, same = np.unique(np.concatenate([keys, new]), return_inverse=True)
                 counts = np.bincount(same, np.concatenate([counts, often])).astype(np.int64)
                 if len(keys) > _COUNTED:
@@ -69,15 +83,19 @@ def frequent_grams(docs: DataFrame, n: int) -> np.ndarray:
         top = np.argsort(-counts, kind="stable")[:_REPORTED]
         yield pa.RecordBatch.from_arrays([pa.array(keys[top].view(np.int64)), pa.array(counts[top])], ["gram", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "gram").limit(_FREQUENT).collect()
-    return np.array([r["gram"] for r in reversed(top)], np.int64).view(np.uint64)
+    return _most_frequent(docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
+
 
+def _crowded_grams(sets: DataFrame) -> np.ndarray:
+    """Rare n-grams, by the order of ``sets``, that stand in the prefixes of many different sets."""
+    prefixes = sets.where("node IS NOT NULL").select("node", "prefix").dropDuplicates(["node"])
+    grams = prefixes.select(F.explode("prefix").alias("gram")).where(F.col("gram") < int(_KNOWN))
+    return _most_frequent(grams.groupBy("gram").agg(F.count("*").alias("n")))
 
-def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
+
+def _prefixes(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
     """Per document the size of its set, a hash of the set, its first n-grams in the global order, and
-    how many n-grams fall into each of a few hash parts."""
-    frequent = frequent_grams(docs, n)
+    how many n-grams fall into each of a few hash parts.  ``frequent`` ends the order."""
     order = np.argsort(frequent)
     shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
 
@@ -86,10 +104,10 @@ def _prefixes(docs: DataFrame, n: int, percent: int) -> DataFrame:
         for batch in batches:
             for start, end, data, at in blocks(batch.column("text")):
                 keys, rows = gram_sets(data, at, n)
+                keys = keys >> _RARE
                 near = np.searchsorted(known, keys)
                 often = np.append(known, 0)[near] == keys if len(known) else np.zeros(len(keys), bool)
-                keys = keys >> np.uint64(2)
-                keys[often] = np.uint64(1 << 62) + place[near[often]].astype(np.uint64)
+                keys[often] = _KNOWN + place[near[often]].astype(np.uint64)
                 keys, rows = _by_row(keys, rows)
                 fresh = np.append(True, (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1]))[:len(keys)]
                 keys, rows = keys[fresh], rows[fresh]
@@ -156,7 +174,9 @@ def similar_groups(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
     Repeated rows give repeated results; ids are expected to name one text each.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = stored(_prefixes(docs, n, percent), "similar-sets")
+    frequent = frequent_grams(docs, n)
+    crowded = _crowded_grams(_prefixes(docs, n, percent, frequent))
+    sets = stored(_prefixes(docs, n, percent, np.concatenate([crowded, frequent])), "similar-sets")
     nodes = sets.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix"), F.first("parts").alias("parts"))
     postings = nodes.select("id", "n", F.posexplode("prefix").alias("place", "gram"))
