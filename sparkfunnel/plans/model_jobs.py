@@ -3,12 +3,23 @@ the explanation sample."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkfunnel.config import new_run_dir
 from sparkfunnel.ml import features as ft
 from sparkfunnel.ml import metrics as mt
+from sparkfunnel.ml import models as md
+from sparkfunnel.ml import registry, training
+from sparkfunnel.ml.attributions import attributions, load_trees
+from sparkfunnel.ml.models import score
+from sparkfunnel.ml.oversample import smote
 from sparkfunnel.plans.common import CURRENT_SESSIONS_SQL, sessions
+from sparkfunnel.sources.writers import read_back, stored, write_table
 
 FIXED_SCORE = "n_pages_viewed"
 FIXED_CUT = 3
@@ -194,9 +205,6 @@ SELECT session_id FROM mr ORDER BY {_u_sql('explain')}, session_id LIMIT 500
 
 def oversample_minority(spark: SparkSession, base: str) -> DataFrame:
     """Training rows grown to balanced classes with synthetic minority rows."""
-    from sparkfunnel.config import new_run_dir
-    from sparkfunnel.ml.oversample import smote
-
     coded = coded_rows(spark, base)
     split = ft.stratified_split(coded)
     run = new_run_dir(spark, "oversample_minority")
@@ -206,45 +214,68 @@ def oversample_minority(spark: SparkSession, base: str) -> DataFrame:
     return smote(train, work_dir=run)
 
 
-# Trained runs per (Spark application, input folder): scoring and explanation jobs reuse the
-# models saved by the comparison instead of training again in the same application.
-_TRAINED: dict = {}
+def _folder(base: str) -> str:
+    return base.rstrip("/")
 
 
-def trained(spark: SparkSession, base: str) -> dict:
-    """Train (once per application and input folder) and save the models and the
-    comparison table; returns the run's paths and results."""
-    from sparkfunnel.config import new_run_dir
-    from sparkfunnel.ml.training import compare_models
-    from sparkfunnel.sources import write_table
+def _prepared(spark: SparkSession, base: str) -> tuple[str, str]:
+    """Fingerprint of the current model rows and the run folder prepared from them."""
+    current = rows(spark, base)
+    data = registry.fingerprint(current)
+    run = registry.find(spark, _folder(base), "rows", data)
+    if run is None:
+        folder = new_run_dir(spark, "model_training")
+        training.prepare(current, folder)
+        run = registry.record(spark, _folder(base), data, "rows", folder)
+    return data, run["path"]
 
-    key = (spark.sparkContext.applicationId, base)
-    if key not in _TRAINED:
-        run = new_run_dir(spark, "model_comparison")
-        info = compare_models(spark, rows(spark, base), run)
-        info["run"] = run
-        table = spark.createDataFrame(info["results"], "model string, cv_auc double, test_auc double, is_best boolean")
-        info["comparison"] = write_table(table.coalesce(1), run + "/comparison")
-        _TRAINED[key] = info
-    return _TRAINED[key]
 
+def trained(spark: SparkSession, base: str, name: str) -> Row:
+    """The record of model ``name`` for the current model rows: ``path`` (with ``pipeline`` and
+    ``classifier`` below it) and ``test_auc``.  It is fitted only if no application has done so."""
+    data, run = _prepared(spark, base)
+    found = registry.find(spark, _folder(base), name, data)
+    if found is None:
+        target = new_run_dir(spark, f"model_{name}")
+        auc = training.fit_model(spark, run, name, target)
+        found = registry.record(spark, _folder(base), data, name, target, test_auc=auc)
+    return found
 
-def model_comparison(spark: SparkSession, base: str) -> DataFrame:
-    """Train logistic, forest and boosted models, cross-validate, test, save the best, and
-    write the comparison table."""
-    from sparkfunnel.sources import read_back
 
-    return read_back(spark, trained(spark, base)["comparison"])
+def model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Train logistic, forest and boosted models, cross-validate, test, save the best, and write the
+    comparison table.  Models and comparisons that were saved for the same rows are not made again."""
+    data, run = _prepared(spark, base)
+    found = registry.find(spark, _folder(base), "comparison", data)
+    if found is None:
+        saved = {n: registry.find(spark, _folder(base), n, data) for n in md.MODEL_NAMES}
+        missing = {n: new_run_dir(spark, f"model_{n}") for n, r in saved.items() if r is None}
+        cv, test = training.compare(spark, run, missing)
+        for n, auc in test.items():
+            saved[n] = registry.record(spark, _folder(base), data, n, missing[n], test_auc=auc)
+        r4 = training.rounded
+        best = max(md.MODEL_NAMES, key=lambda n: -1.0 if saved[n]["test_auc"] is None else r4(saved[n]["test_auc"]))  # the first of equals
+        table = [(n, r4(cv[n]), r4(saved[n]["test_auc"]), n == best) for n in md.MODEL_NAMES]
+        path = write_table(spark.createDataFrame(table, "model string, cv_auc double, test_auc double, is_best boolean").coalesce(1),
+                           new_run_dir(spark, "model_comparison"))
+        registry.record(spark, _folder(base), data, "best", saved[best]["path"], cv[best], saved[best]["test_auc"])
+        found = registry.record(spark, _folder(base), data, "comparison", path)
+    return read_back(spark, found["path"])
+
+
+def saved_best(spark: SparkSession, base: str) -> PipelineModel:
+    """The scoring pipeline of the latest comparison for this folder, whichever application made it and
+    whatever has been added to the data since.  Only if there is none, models are trained."""
+    found = registry.find(spark, _folder(base), "best")
+    if found is None:
+        model_comparison(spark, base)
+        found = registry.find(spark, _folder(base), "best")
+    return PipelineModel.load(found["path"] + "/pipeline")
 
 
 def _test_scores(spark: SparkSession, base: str, name: str) -> DataFrame:
-    from pyspark.ml import PipelineModel
-
-    from sparkfunnel.ml.models import score
-
-    info = trained(spark, base)
-    test = spark.read.parquet(info["rows"]).where(F.col("split") == F.lit("test"))
-    return score(PipelineModel.load(info["models"][name]), test).select(ft.KEY, ft.LABEL, "p_convert")
+    model = PipelineModel.load(trained(spark, base, name)["path"] + "/pipeline")
+    return score(model, training.held_out(spark, _prepared(spark, base)[1])).select(ft.KEY, ft.LABEL, "p_convert")
 
 
 def train_logistic(spark: SparkSession, base: str) -> DataFrame:
@@ -262,41 +293,56 @@ def train_boosted(spark: SparkSession, base: str) -> DataFrame:
     return _test_scores(spark, base, "boosted")
 
 
+def _of_each_model(spark: SparkSession, base: str, measure) -> DataFrame:
+    tables = [measure(_test_scores(spark, base, n)).select(F.lit(n).alias("model"), "*") for n in md.MODEL_NAMES]
+    return reduce(DataFrame.unionByName, tables)
+
+
+def model_roc_points(spark: SparkSession, base: str) -> DataFrame:
+    """ROC points of the three trained models on the test rows, one per distinct probability."""
+    return _of_each_model(spark, base, lambda scored: mt.roc_points(scored, "p_convert", ft.LABEL))
+
+
+def model_class_report(spark: SparkSession, base: str) -> DataFrame:
+    """Precision, recall, F1 and support of the three trained models on the test rows, a probability
+    above one half counting as a conversion."""
+    def report(scored: DataFrame) -> DataFrame:
+        return mt.class_report(scored.withColumn("prediction", (F.col("p_convert") > 0.5).cast("int")), ft.LABEL, "prediction")
+
+    return _of_each_model(spark, base, report)
+
+
 def batch_scoring(spark: SparkSession, base: str) -> DataFrame:
     """Score every model row with the saved best model; writes the scores table."""
-    from pyspark.ml import PipelineModel
+    scored = score(saved_best(spark, base), rows(spark, base)).select(ft.KEY, "prediction", "p_convert", "p_dropoff")
+    return stored(scored, "batch_scoring")
 
-    from sparkfunnel.config import new_run_dir
-    from sparkfunnel.ml.models import score
-    from sparkfunnel.sources import read_back, write_table
 
-    info = trained(spark, base)
-    model = PipelineModel.load(info["models"][info["best"]])
-    scored = score(model, rows(spark, base)).select(ft.KEY, "prediction", "p_convert", "p_dropoff")
-    path = write_table(scored, new_run_dir(spark, "batch_scoring"))
-    return read_back(spark, path)
+def saved_model_check(spark: SparkSession, base: str) -> DataFrame:
+    """How well the saved best model ranks the held-out sessions of each month, and of all months: number of
+    ``sessions`` and ``conversions``, and ``auc`` (null if one outcome is missing).  A falling
+    figure says that it is time to train again."""
+    months = sessions(spark, base, columns=["month", *ft.FEATURES, ft.LABEL]).select(ft.KEY, "month")
+    current = rows(spark, base)
+    tests = ft.stratified_split(current).where(F.col("split") == "test").drop("split")
+    scored = score(saved_best(spark, base), tests).join(months, ft.KEY)
+    each = scored.select(F.explode(F.array("month", F.lit("all"))).alias("month"), "p_convert", ft.LABEL)
+    found = mt.roc_auc(each, "p_convert", ft.LABEL, by=("month",))
+    return found.select("month", (F.col("positives") + F.col("negatives")).alias("sessions"), F.col("positives").alias("conversions"), "auc")
 
 
-def _explained_model(spark: SparkSession, base: str):
-    """Of the saved forest and boosted models, the higher rounded test AUC (forest on a tie)."""
-    info = trained(spark, base)
-    aucs = {name: test for name, _, test, _ in info["results"]}
-    f, b = aucs.get("forest"), aucs.get("boosted")
-    kind = "boosted" if (b is not None and (f is None or b > f)) else "forest"
-    return info, kind
+def _explained_model(spark: SparkSession, base: str) -> tuple[Row, str]:
+    """Of the forest and boosted models, the one with the higher rounded test AUC (forest on a tie)."""
+    both = {kind: trained(spark, base, kind) for kind in ("forest", "boosted")}
+    kind = max(both, key=lambda k: -1.0 if both[k]["test_auc"] is None else training.rounded(both[k]["test_auc"]))
+    return both[kind], kind
 
 
 def tree_attributions(spark: SparkSession, base: str, n: int = 500) -> DataFrame:
     """Exact tree Shapley attributions of the best tree model for the explanation sample."""
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.functions import vector_to_array
-
-    from sparkfunnel.ml.attributions import attributions, load_trees
-
-    info, kind = _explained_model(spark, base)
-    trees = load_trees(spark, info["classifiers"][kind], kind)
-    model = PipelineModel.load(info["models"][kind])
-    prep = PipelineModel(stages=model.stages[:-1])
+    found, kind = _explained_model(spark, base)
+    trees = load_trees(spark, found["path"] + "/classifier", kind)
+    prep = PipelineModel(stages=PipelineModel.load(found["path"] + "/pipeline").stages[:-1])
     sample = ft.sample_rows(rows(spark, base), n)
     vec = prep.transform(sample).select(ft.KEY, vector_to_array("features").alias("_f"))
     coded = vec.select(ft.KEY, *[F.col("_f")[i].alias(name) for i, name in enumerate(ft.FEATURES)])
@@ -305,8 +351,6 @@ def tree_attributions(spark: SparkSession, base: str, n: int = 500) -> DataFrame
 
 def model_explanation(spark: SparkSession, base: str) -> DataFrame:
     """Mean absolute attribution of each feature over the explanation sample, ranked."""
-    from pyspark.sql import Window
-
     att = tree_attributions(spark, base)
     means = att.groupBy("feature").agg(F.avg(F.abs("attribution")).alias("mean_abs_attribution"))
     w = Window.orderBy(F.desc("mean_abs_attribution"), F.asc("feature"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from sparkfunnel.ml import features as ft
+from sparkfunnel.ml import metrics as mt
 from sparkfunnel.ml.models import score
 from sparkfunnel.plans import model_jobs
 
@@ -48,19 +49,18 @@ def test_saved_model_scores_raw_rows_identically(spark, base, comparison):
     assert a == b
     assert all(abs(r.p_convert + r.p_dropoff - 1.0) < 1e-12 and r.prediction == int(r.p_convert > 0.5) for r in a)
     # unseen categories are allowed
-    info = model_jobs.trained(spark, base)
     raw = model_jobs.rows(spark, base).limit(5).withColumn("device", F.lit("smart_tv"))
-    assert score(PipelineModel.load(info["models"][info["best"]]), raw).count() == 5
+    assert score(model_jobs.saved_best(spark, base), raw).count() == 5
 
 
 def test_attributions_add_up_to_model_output(spark, base, comparison):
-    info, kind = model_jobs._explained_model(spark, base)
+    found, kind = model_jobs._explained_model(spark, base)
     att = model_jobs.tree_attributions(spark, base).toPandas()
     assert set(att.feature) == set(ft.FEATURES)
     sums = att.groupby("session_id").agg(a=("attribution", "sum"), b=("base_value", "first"))
     sample = ft.sample_rows(model_jobs.rows(spark, base), 500)
     col = "probability" if kind == "forest" else "rawPrediction"
-    out = PipelineModel.load(info["models"][kind]).transform(sample)
+    out = PipelineModel.load(found["path"] + "/pipeline").transform(sample)
     y = out.select("session_id", vector_to_array(col)[1].alias("y")).toPandas().set_index("session_id")["y"]
     joined = sums.join(y)
     assert np.abs(joined.a + joined.b - joined.y).max() < 1e-6
@@ -75,3 +75,44 @@ def test_oversampling_balances_training_rows(spark, base):
     assert counts.nunique() == 1
     assert not out[~out.synthetic].session_id.duplicated().any()
     assert os.path.isdir(base)
+
+
+def test_a_second_application_finds_the_saved_models(spark, base, comparison, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("nothing is to be trained")
+
+    for job in ("prepare", "fit_model", "compare"):
+        monkeypatch.setattr(model_jobs.training, job, refuse)  # all that is known of the models lies in the shared folder
+    assert model_jobs.model_comparison(spark, base + "/").collect() == comparison
+    assert model_jobs.batch_scoring(spark, base).count() == model_jobs.rows(spark, base).count()
+    check = {r["month"]: r for r in model_jobs.saved_model_check(spark, base).collect()}
+    every = check.pop("all")
+    assert every["auc"] == next(r.test_auc for r in comparison if r.is_best)
+    assert every["sessions"] == sum(r["sessions"] for r in check.values()) and every["conversions"] == sum(r["conversions"] for r in check.values())
+    with pytest.raises(AssertionError, match="nothing is to be trained"):
+        monkeypatch.setattr(model_jobs, "rows", lambda *a: ft.model_rows(model_jobs.sessions(*a)).limit(50))
+        model_jobs.trained(spark, base, "logistic")  # other rows need another model
+
+
+def test_points_and_reports_of_trained_models(spark, base, comparison):
+    points, report = model_jobs.model_roc_points(spark, base).toPandas(), model_jobs.model_class_report(spark, base).toPandas()
+    for r in comparison:
+        own = points[points.model == r.model].sort_values("threshold", ascending=False, na_position="first")
+        assert own.fpr.is_monotonic_increasing and own.tpr.is_monotonic_increasing and own.iloc[-1].fpr == own.iloc[-1].tpr == 1
+        assert abs(np.trapezoid(own.tpr, own.fpr) - r.test_auc) <= 0.5001e-4
+        rows = report[report.model == r.model].set_index("label")
+        assert len(rows) == 5 and rows.f1["accuracy"] == rows.recall["weighted avg"]
+    assert (report.groupby("label").support.nunique() == 1).all()
+
+
+def test_areas_of_groups_over_many_score_ranges(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    data = [(None if g == 3 else f"g{g}", float(rng.integers(0, 60)) / 7, int(rng.integers(0, 2)) if g else 1) for g in rng.integers(0, 4, 900)]
+    scored = spark.createDataFrame(data, "grp string, score double, label int")
+    for limit in (500_000, 20):
+        monkeypatch.setattr(mt, "RANGE_SCORES", limit)
+        found = {r["grp"]: r["auc"] for r in mt.roc_auc(scored, "score", "label", digits=None, by=("grp",)).collect()}
+        for g in {d[0] for d in data}:
+            pos, neg = ([s for h, s, y in data if h == g and y == k] for k in (1, 0))
+            wins = sum((a > b) + (a == b) / 2 for a in pos for b in neg)
+            assert found[g] == (pytest.approx(wins / len(pos) / len(neg)) if neg else None)
