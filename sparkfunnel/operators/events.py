@@ -172,3 +172,22 @@ def stage_dwell(staged: DataFrame, ladder: Ladder, gap_seconds: int = 1800) -> D
     return pairs.where(F.col("_next") >= F.col("_first")).select(
         "step_idx", ((F.col("_next") - F.col("_first")) / F.lit(1_000_000.0)).alias("seconds")
     )
+
+
+def stage_moves(staged: DataFrame, ladder: Ladder, gap_seconds: int = 1800) -> DataFrame:
+    """Moves between the stages of gap sessions: ``from_stage, to_stage, moves``, the last stage of a
+    session followed by ``exit``.  Successive events of one stage are one stay.
+
+    The stage before an event comes from its own time chunk of the visitor, or for the first event
+    of a chunk from a summary with one row per chunk, so a stay may span chunks.
+    """
+    ev = assign_gap_sessions(staged, gap_seconds)
+    inside = Window.partitionBy("visitor_id", "_chunk").orderBy("_us", "event_id")
+    latest = F.max_by("step_idx", F.struct("_us", "event_id"))
+    chunks = ev.groupBy("visitor_id", "_chunk").agg(latest.alias("_end"))
+    chunks = chunks.select("visitor_id", "_chunk", F.lag("_end").over(Window.partitionBy("visitor_id").orderBy("_chunk")).alias("_carried_step"))
+    ev = ev.withColumn("_before", F.lag("step_idx").over(inside)).join(chunks, ["visitor_id", "_chunk"])
+    moves = ev.where(F.col("_start").isNull()).select(F.coalesce("_before", "_carried_step").alias("a"), F.col("step_idx").alias("b")).where("a <> b")
+    exits = ev.groupBy("visitor_id", "_sess").agg(latest.alias("a")).select("a", F.lit(None).cast("int").alias("b"))
+    counts = moves.groupBy("a", "b").agg(F.count("*").alias("moves")).union(exits.groupBy("a", "b").agg(F.count("*").alias("moves")))
+    return counts.select(ladder.stage_name(F.col("a")).alias("from_stage"), F.coalesce(ladder.stage_name(F.col("b")), F.lit("exit")).alias("to_stage"), "moves")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfunnel.config import new_run_dir
@@ -10,6 +10,7 @@ from sparkfunnel.functions.numeric import round_half_even
 from sparkfunnel.functions.text import normalized
 from sparkfunnel.operators import events as evo
 from sparkfunnel.operators import funnel as fn
+from sparkfunnel.operators.identities import people
 from sparkfunnel.plans.common import ladder
 from sparkfunnel.sources import read_back, read_site_events, write_table
 
@@ -251,3 +252,31 @@ SELECT s1.stage AS from_stage, s2.stage AS to_stage, count(*)::BIGINT AS session
 FROM d JOIN funnel_steps s1 ON s1.step_idx = d.step_idx JOIN funnel_steps s2 ON s2.step_idx = d.step_idx + 1
 GROUP BY 1, 2
 """
+
+
+def stage_transitions(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
+    """How visitors move between funnel stages within a session, steps back and exits included: ``moves``
+    and their ``share`` of all moves out of ``from_stage``, to see where visits loop or end."""
+    stages = ladder(spark, base)
+    moves = evo.stage_moves(evo.staged_events(read_site_events(spark, base), stages), stages, gap_minutes * 60)
+    out_of = Window.partitionBy("from_stage")
+    return moves.select("*", (F.col("moves") / F.sum("moves").over(out_of)).alias("share"))
+
+
+STAGE_TRANSITIONS_SQL = "WITH " + _EVENTS_SQL + """,
+g AS (
+    SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY visitor_id ORDER BY ts, event_id) > INTERVAL 30 MINUTE, true)::INTEGER AS st
+    FROM staged
+),
+n AS (SELECT *, sum(st) OVER (PARTITION BY visitor_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS k FROM g),
+x AS (SELECT step_idx AS a, lead(step_idx) OVER (PARTITION BY visitor_id, k ORDER BY ts, event_id) AS b FROM n),
+m AS (SELECT a, b, count(*) AS moves FROM x WHERE b IS DISTINCT FROM a GROUP BY 1, 2)
+SELECT f.stage AS from_stage, coalesce(t.stage, 'exit') AS to_stage, moves::BIGINT AS moves, moves / sum(moves) OVER (PARTITION BY a) AS share
+FROM m JOIN funnel_steps f ON f.step_idx = a LEFT JOIN funnel_steps t ON t.step_idx = b
+"""
+
+
+def visitor_identities(spark: SparkSession, base: str) -> DataFrame:
+    """The person behind every browser cookie: ``visitor_id, person_id, shoppers``, so that people rather
+    than browsers can be counted."""
+    return people(read_site_events(spark, base))

@@ -10,8 +10,10 @@ from sparkfunnel.functions.numeric import round_half_even, safe_div
 from sparkfunnel.functions.text import normalized
 from sparkfunnel.operators import cohort as co
 from sparkfunnel.operators import rfm
+from sparkfunnel.operators.attribution import with_touches
 from sparkfunnel.plans.common import CURRENT_SESSIONS_SQL, sessions
-from sparkfunnel.sources import read_back, read_shop_orders, write_table
+from sparkfunnel.sources import read_back, read_shop_orders, read_site_events, write_table
+from sparkfunnel.sources.writers import stored
 
 
 def orders(spark: SparkSession, base: str) -> DataFrame:
@@ -367,3 +369,58 @@ SELECT {_ym('c')} AS cohort_month, count(*)::BIGINT AS repeat_purchases, count(D
        round_even(quantile_cont(days, 0.5) * 1000, 0) / 1000 AS median_days
 FROM g GROUP BY c
 """
+
+
+def order_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Every purchase with the traffic sources that first and last brought its shopper to the shop, up to
+    the time of the order; both null if none did."""
+    bought = purchases(spark, base).select("order_id", "shopper_id", "order_ts", "order_total")
+    touches = read_site_events(spark, base).where("shopper_id IS NOT NULL AND utm_source IS NOT NULL").select(
+        "event_id", "shopper_id", "ts", normalized("utm_source").alias("source"))
+    found = with_touches(bought, touches, "shopper_id", "order_ts", "ts", "event_id", "source")  # repeated events change nothing
+    return found.withColumnsRenamed({"first_touch": "first_source", "last_touch": "last_source"})
+
+
+ORDER_ATTRIBUTION_SQL = "WITH " + _ORDERS_SQL + """,
+t AS (SELECT DISTINCT event_id, shopper_id, ts, lower(trim(utm_source)) AS source FROM site_events WHERE shopper_id IS NOT NULL AND utm_source IS NOT NULL)
+SELECT order_id, oc.shopper_id, order_ts, order_total, arg_min(source, (ts, event_id)) AS first_source, arg_max(source, (ts, event_id)) AS last_source
+FROM oc LEFT JOIN t ON t.shopper_id = oc.shopper_id AND t.ts <= order_ts
+WHERE converted = 1 AND oc.shopper_id IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def rfm_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every shopper's RFM score and segment as of the end of each month, with the segment of the month before,
+    to see who slips or climbs; writes the history table."""
+    metrics = stored(rfm.rfm_metrics_by_month(purchases(spark, base), "shopper_id", "purchase_date", "order_total"), "rfm-history-metrics")
+    scored = rfm.rfm_scores_by_group(metrics, "reference_date", "shopper_id")
+    before = F.lag("segment").over(Window.partitionBy("shopper_id").orderBy("reference_date"))  # one row per month
+    return stored(scored.select("reference_date", "shopper_id", "recency", "frequency", "monetary", "RFM_score", "segment", before.alias("previous_segment")), "rfm-history")
+
+
+RFM_HISTORY_SQL = "WITH " + _ORDERS_SQL + """,
+p AS (SELECT shopper_id, order_ts::DATE AS d, order_total FROM oc WHERE converted = 1 AND shopper_id IS NOT NULL),
+dates AS (SELECT DISTINCT (date_trunc('month', d) + INTERVAL 1 MONTH)::DATE AS reference_date FROM p),
+m AS (
+    SELECT reference_date, shopper_id, (reference_date - max(d))::INTEGER AS recency, count(*)::BIGINT AS frequency,
+           round_even(coalesce(sum(order_total::DECIMAL(18, 2)), 0)::DOUBLE * 100, 0) / 100 AS monetary
+    FROM dates JOIN p ON d < reference_date GROUP BY 1, 2
+),
+e AS (
+    SELECT reference_date, count(*) AS n, quantile_cont(recency, [0.2, 0.4, 0.6, 0.8]) AS re, quantile_cont(monetary, [0.2, 0.4, 0.6, 0.8]) AS me
+    FROM m GROUP BY 1
+),
+s AS (
+    SELECT m.*, (5 - len(list_filter(re, lambda x: x < recency)) + 1 + len(list_filter(me, lambda x: x < monetary))
+           + CASE WHEN n = 1 THEN 1 ELSE greatest(1, ceil(5.0 * (row_number() OVER (PARTITION BY m.reference_date ORDER BY frequency, shopper_id) - 1) / (n - 1))) END
+           )::INTEGER AS RFM_score
+    FROM m JOIN e USING (reference_date)
+),
+g AS (
+    SELECT *, CASE WHEN RFM_score >= 13 THEN 'Champions' WHEN RFM_score >= 10 THEN 'Loyal Customers' WHEN RFM_score >= 7 THEN 'Potential Loyalists'
+                   WHEN RFM_score >= 5 THEN 'At Risk' ELSE 'Lost' END AS segment
+    FROM s
+)
+SELECT *, lag(segment) OVER (PARTITION BY shopper_id ORDER BY reference_date) AS previous_segment FROM g
+"""
