@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkfunnel.config import new_run_dir
+from sparkfunnel.config import new_run_dir, shared_root
 from sparkfunnel.functions.text import normalized
 from sparkfunnel.operators.sessions import latest_exports, split_valid
 from sparkfunnel.plans.common import ladder
@@ -59,7 +61,7 @@ UPSERT_SCHEMA = T.StructType([f for f in SESSION_LOG.fields if f.name in UPSERT_
 
 
 def upsert_session_exports(spark: SparkSession, session_log: DataFrame, target: str,
-                           batches_per_commit: int | None = None) -> LatestWinsTable:
+                           batches_per_commit: int = 32) -> LatestWinsTable:
     """Merge the export runs of ``session_log`` (batched by the calendar date of
     ``exported_at``) into the persistent table at ``target``; reruns skip merged batches."""
     table = LatestWinsTable(spark, target, "session_id", "exported_at", UPSERT_SCHEMA)
@@ -71,8 +73,10 @@ def upsert_session_exports(spark: SparkSession, session_log: DataFrame, target:
 
 
 def session_table_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Build the session table from the export runs, latest export winning."""
-    target = new_run_dir(spark, "session_table_upsert") + "/session_table"
+    """Merge the export runs that are new since the last run into the session table, latest export winning.
+    The table of an input folder lasts in the shared folder; each commit adds the changed rows only."""
+    source = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+    target = f"{shared_root(spark)}/sparkfunnel/session-table/{source}"
     table = upsert_session_exports(spark, read_session_log(spark, base), target)
     return table.current().select(*UPSERT_COLUMNS)
 

@@ -3,10 +3,12 @@
 import os
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparkfunnel.operators.stages import Ladder
-from sparkfunnel.plans.session_jobs import upsert_session_exports
+from sparkfunnel.plans.session_jobs import UPSERT_SCHEMA, upsert_session_exports
+from sparkfunnel.sources import latest_table
 from sparkfunnel.sources.latest_table import LatestWinsTable
 from sparkfunnel.sources.schemas import SESSION_LOG
 from sparkfunnel.streaming import jobs
@@ -24,27 +26,57 @@ def _exports(spark):
     return spark.createDataFrame(full, SESSION_LOG)
 
 
-def test_upsert_is_order_free_idempotent_and_resumable(spark, tmp_path):
-    log = _exports(spark)
-    want = sorted(
-        (r.session_id, r.exited_at)
-        for r in log.groupBy("session_id").agg(F.max_by("exited_at", "exported_at").alias("exited_at")).collect()
-    )
+def _latest(log):
+    return sorted((r.session_id, r.exited_at) for r in log.groupBy("session_id").agg(F.max_by("exited_at", "exported_at").alias("exited_at")).collect())
+
+
+def _content(table):
+    return sorted((r.session_id, r.exited_at) for r in table.current().collect())
 
+
+def test_upsert_is_order_free_idempotent_and_resumable(spark, tmp_path, monkeypatch):
+    log = _exports(spark)
+    want = _latest(log)
     one_by_one = upsert_session_exports(spark, log, str(tmp_path / "a"), batches_per_commit=1)
-    assert sorted((r.session_id, r.exited_at) for r in one_by_one.current().collect()) == want
+    assert _content(one_by_one) == want
     assert len(one_by_one.merged_batches()) == 3
+    # each commit holds the rows of its own batch only
+    written = sorted(spark.read.parquet(str(d)).count() for d in (tmp_path / "a" / "deltas").iterdir())
+    assert written == [1, 2, 2]
 
     # A rerun merges nothing new and leaves the table as it was.
-    again = upsert_session_exports(spark, log, str(tmp_path / "a"), batches_per_commit=1)
-    assert sorted((r.session_id, r.exited_at) for r in again.current().collect()) == want
-
-    # Stop after the first batch, then resume: same table.
-    batched = log.select(*again.schema.fieldNames()).withColumn("_batch", F.date_format(F.to_date("exported_at"), "yyyy-MM-dd"))
-    partial = LatestWinsTable(spark, str(tmp_path / "b"), "session_id", "exported_at", again.schema)
-    partial.merge(batched, "_batch", ["2024-03-03"])  # the latest batch first: order does not matter
-    resumed = upsert_session_exports(spark, log, str(tmp_path / "b"))
-    assert sorted((r.session_id, r.exited_at) for r in resumed.current().collect()) == want
+    monkeypatch.setattr(LatestWinsTable, "merge", lambda *a: pytest.fail("nothing is new"))
+    assert _content(upsert_session_exports(spark, log, str(tmp_path / "a"))) == want
+    monkeypatch.undo()
+
+    # Merge the latest batch first: order does not matter.
+    batched = log.select(*one_by_one.schema.fieldNames()).withColumn("_batch", F.date_format(F.to_date("exported_at"), "yyyy-MM-dd"))
+    partial = LatestWinsTable(spark, str(tmp_path / "b"), "session_id", "exported_at", one_by_one.schema)
+    partial.merge(batched, "_batch", {"2024-03-03": "x"})
+    assert _content(upsert_session_exports(spark, log, str(tmp_path / "b"))) == want
+
+
+def test_a_stopped_merge_resumes_after_the_last_commit(spark, tmp_path, monkeypatch):
+    log, target = _exports(spark), str(tmp_path / "t")
+    note, calls = LatestWinsTable._note, []
+
+    def stop_at_second(self, seq, folder, batches):  # its rows are written, its log entry is not
+        calls.append(batches)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        note(self, seq, folder, batches)
+
+    monkeypatch.setattr(LatestWinsTable, "_note", stop_at_second)
+    with pytest.raises(KeyboardInterrupt):
+        upsert_session_exports(spark, log, target, batches_per_commit=1)
+    monkeypatch.undo()
+    assert LatestWinsTable(spark, target, "session_id", "exported_at", UPSERT_SCHEMA).merged_batches() == {"2024-03-01"}
+    monkeypatch.setattr(latest_table, "MAX_DELTAS", 1)  # now with snapshots
+    resumed = upsert_session_exports(spark, log, target, batches_per_commit=1)
+    assert _content(resumed) == _latest(log) and (tmp_path / "t" / "snapshots").is_dir()
+    later = log.where("session_id = 2").limit(1).withColumn("exited_at", F.lit("payment")).withColumn("exported_at", F.expr("exported_at + INTERVAL 1 HOUR"))
+    more = log.union(later)  # a merged day gets another row
+    assert _content(upsert_session_exports(spark, more, target)) == _latest(more)
 
 
 def _events(spark, rows):
