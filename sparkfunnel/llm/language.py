@@ -47,7 +47,7 @@ def _grams(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, list[tuple[
     each n-gram length, a code for the bytes around every position and whether it counts: an n-gram
     lies within one word or touches its edges.  Offsets tell where each row's positions begin."""
     spaced = pc.binary_join_element_wise(pc.utf8_lower(column.fill_null("")), "  ", "")
-    for start, end, data, at in blocks(spaced):
+    for start, end, data, at in blocks(spaced, 1 << 18):
         flat = np.full(len(data) + max(_ORDERS), 0x20, np.uint8)  # the first n-gram begins before the text
         flat[1:len(data) + 1] = _FOLDED[data]
         letter = flat != 0x20

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sparkfunnel.llm.arrays import ALPHANUMERIC, UNCASED, blocks, words
 from sparkfunnel.sources.writers import stored
 
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 #: Bytes of test items searched in one pass; a larger test set takes several passes.
 PASS_BYTES = 32 << 20
 _INDEX = "ids binary, firsts binary, terms binary, counts binary, positions binary"

@@ -30,6 +30,8 @@ from sparkfunnel.llm.joins import few_ids
 from sparkfunnel.operators.components import connected_components
 from sparkfunnel.sources.writers import stored
 
+#: Bytes of text whose n-grams are held at once.
+_BLOCK = 1 << 18
 #: Parts of a set whose sizes are compared before the sets are; sizes are cut off at 127, which keeps the bound.
 _PARTS = 256
 #: N-grams counted by each task, reported by each task, and known to the order as frequent or crowded (8 bytes each).
@@ -73,7 +75,7 @@ def frequent_grams(docs: DataFrame, n: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
-            for _, _, data, at in blocks(batch.column("text")):
+            for _, _, data, at in blocks(batch.column("text"), _BLOCK):
                 new, often = np.unique(gram_sets(data, at, n)[0] >> _RARE, return_counts=True)
                 keys, same = np.unique(np.concatenate([keys, new]), return_inverse=True)
                 counts = np.bincount(same, np.concatenate([counts, often])).astype(np.int64)
@@ -102,7 +104,7 @@ def _prefixes(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> Da
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, place = shared.value
         for batch in batches:
-            for start, end, data, at in blocks(batch.column("text")):
+            for start, end, data, at in blocks(batch.column("text"), _BLOCK):
                 keys, rows = gram_sets(data, at, n)
                 keys = keys >> _RARE
                 near = np.searchsorted(known, keys)
