@@ -173,3 +173,27 @@ def recover_targets(df: DataFrame, stage: str, reason: str, fraction: float, las
         .withColumn("recovered", rec)
         .drop("_rec")
     )
+
+
+def exposure_health(exposures: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Whether the exposure log of each of ``experiments`` (a small table) can be trusted.
+
+    Counts sessions seen in one arm only and in both, exposures without a valid arm and those outside
+    the experiment's dates, and tests the split of sessions against ``control_share`` (chi-square with one degree of
+    freedom, no correction; null where an expected count is 0).
+    """
+    plans = experiments.select("experiment_id", "start_date", "end_date", "control_share")
+    arm, day = normalized("arm"), F.to_date("exposed_at")
+    seen = lambda name: F.coalesce(F.max(arm == name), F.lit(False)).alias(name)
+    by_session = exposures.join(F.broadcast(plans), "experiment_id").groupBy("experiment_id", "session_id").agg(
+        seen("control"), seen("treatment"), F.count_if(~F.coalesce(arm.isin("control", "treatment"), F.lit(False))).alias("unassigned"),
+        F.count_if((day < F.col("start_date")) | (day > F.col("end_date"))).alias("outside"))
+    counts = by_session.groupBy("experiment_id").agg(
+        F.count_if(F.expr("control AND NOT treatment")).alias("control_sessions"), F.count_if(F.expr("treatment AND NOT control")).alias("treatment_sessions"),
+        F.count_if(F.expr("control AND treatment")).alias("crossed_sessions"), F.sum("unassigned").alias("unassigned_exposures"),
+        F.sum("outside").alias("outside_exposures"))
+    rows = plans.join(counts, "experiment_id", "left").na.fill(0, counts.columns[1:])
+    total = F.col("control_sessions") + F.col("treatment_sessions")
+    gap = lambda seen, share: safe_div((F.col(seen) - share * total) ** 2, share * total)
+    chi2 = gap("control_sessions", F.col("control_share")) + gap("treatment_sessions", 1 - F.col("control_share"))
+    return rows.select(*counts.columns, round_half_even(chi2, 4).alias("chi2"), round_half_even(chi2_1df_upper_tail(chi2), 6).alias("p_value"))

@@ -225,3 +225,20 @@ def conversion_by_segments(df: DataFrame, dims, label: str = "converted") -> Dat
     out = cube.select(dimension.alias("dimension"), value.alias("value"), "sessions", "conversions")
     out = out.where((F.col("dimension") == F.lit("all")) | F.col("value").isNotNull())
     return out.withColumn("conv_rate", pct("conversions", "sessions"))
+
+
+def unusual_losses(reach: DataFrame, days: int = 28, threshold: float = 3.0) -> DataFrame:
+    """Compare each day's losses at every funnel step with those of the ``days`` calendar days before.
+
+    ``reach`` is :func:`funnel_reach` per ``date``.  ``z_stat`` is the pooled two-proportion statistic
+    of the day against the earlier days, null where it is undefined; ``alert`` is true above ``threshold``.
+    The windows hold one row per day, whatever the number of sessions.
+    """
+    steps = reach.withColumn("entered", F.lag("users").over(Window.partitionBy("date").orderBy("step_idx"))).where("entered IS NOT NULL")
+    steps = steps.withColumn("lost", F.col("entered") - F.col("users"))
+    before = Window.partitionBy("step_idx").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    steps = steps.select("date", "stage", "entered", "lost", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"base_{c}") for c in ("entered", "lost")))
+    pooled = safe_div(F.col("base_lost") + F.col("lost"), F.col("base_entered") + F.col("entered"))
+    spread = F.sqrt(pooled * (1 - pooled) * (safe_div(F.lit(1), "base_entered") + safe_div(F.lit(1), "entered")))
+    z = safe_div(safe_div("lost", "entered") - safe_div("base_lost", "base_entered"), spread)
+    return steps.withColumns({"z_stat": round_half_even(z, 4), "alert": F.coalesce(z > threshold, F.lit(False))})

@@ -521,3 +521,34 @@ SELECT experiment_id, date, n1::BIGINT AS control_sessions, x1::BIGINT AS contro
        round_even({_tail_sql('zu')} * 1000000, 0) / 1000000 AS p_value
 FROM z
 """
+
+
+def experiment_health(spark: SparkSession, base: str) -> DataFrame:
+    """Checks of each experiment's exposure log before its readout is trusted: arm split against plan, sessions in both
+    arms, exposures without an arm or outside the experiment's dates."""
+    experiment_params(spark, base)  # refuses a table too large to be configuration
+    return ex.exposure_health(read_ab_exposures(spark, base), read_experiments(spark, base))
+
+
+EXPERIMENT_HEALTH_SQL = """
+WITH a AS (
+    SELECT e.experiment_id, session_id, CASE WHEN lower(trim(arm)) IN ('control', 'treatment') THEN lower(trim(arm)) END AS arm,
+           exposed_at::DATE NOT BETWEEN start_date AND end_date AS outside
+    FROM ab_exposures x JOIN experiments e ON e.experiment_id = x.experiment_id
+),
+s AS (SELECT experiment_id, session_id, min(arm) AS lo, max(arm) AS hi FROM a WHERE arm IS NOT NULL GROUP BY 1, 2),
+n AS (
+    SELECT experiment_id, control_share,
+           (SELECT count(*) FROM s WHERE s.experiment_id = e.experiment_id AND hi = 'control') AS control_sessions,
+           (SELECT count(*) FROM s WHERE s.experiment_id = e.experiment_id AND lo = 'treatment') AS treatment_sessions,
+           (SELECT count(*) FROM s WHERE s.experiment_id = e.experiment_id AND lo <> hi) AS crossed_sessions,
+           (SELECT count(*) FROM a WHERE a.experiment_id = e.experiment_id AND arm IS NULL) AS unassigned_exposures,
+           (SELECT count(*) FROM a WHERE a.experiment_id = e.experiment_id AND outside) AS outside_exposures
+    FROM experiments e
+),
+x AS (SELECT *, control_share * (control_sessions + treatment_sessions) AS e1, (1 - control_share) * (control_sessions + treatment_sessions) AS e2 FROM n),
+c AS (SELECT *, (control_sessions - e1) ** 2 / nullif(e1, 0) + (treatment_sessions - e2) ** 2 / nullif(e2, 0) AS chi FROM x)
+SELECT experiment_id, control_sessions, treatment_sessions, crossed_sessions, unassigned_exposures, outside_exposures,
+       round_even(chi * 10000, 0) / 10000 AS chi2, round_even(""" + _tail_sql("sqrt(chi)") + """ * 1000000, 0) / 1000000 AS p_value
+FROM c
+"""

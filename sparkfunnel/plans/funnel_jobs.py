@@ -337,3 +337,28 @@ SELECT d.utm_source, f.stage,
                   / d.n * 100 * 100, 0) / 100 AS overall_conv
 FROM d CROSS JOIN funnel_steps f
 """
+
+
+def funnel_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which a funnel step lost unusually many sessions against the four weeks before, as a
+    broken page or checkout would make it."""
+    stages = ladder(spark, base)
+    return fn.unusual_losses(fn.funnel_reach(sessions(spark, base, stages, ["date"]), stages, ["date"]))
+
+
+FUNNEL_ALERTS_SQL = _W + """,
+r AS (SELECT date, f.step_idx, stage, count(*) FILTER (WHERE c.step_idx >= f.step_idx) AS users FROM cur c CROSS JOIN funnel_steps f GROUP BY 1, 2, 3),
+s AS (SELECT *, lag(users) OVER (PARTITION BY date ORDER BY step_idx) AS entered FROM r),
+b AS (
+    SELECT date, stage, entered, entered - users AS lost, coalesce(sum(entered) OVER w, 0)::BIGINT AS base_entered, coalesce(sum(entered - users) OVER w, 0)::BIGINT AS base_lost
+    FROM s WHERE entered IS NOT NULL
+    WINDOW w AS (PARTITION BY step_idx ORDER BY date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+),
+q AS (SELECT *, (base_lost + lost) / nullif(base_entered + entered, 0)::DOUBLE AS q FROM b),
+z AS (
+    SELECT *, (lost / nullif(entered, 0)::DOUBLE - base_lost / nullif(base_entered, 0)::DOUBLE)
+           / nullif(sqrt(q * (1 - q) * (1 / nullif(base_entered, 0)::DOUBLE + 1 / nullif(entered, 0)::DOUBLE)), 0) AS z
+    FROM q
+)
+SELECT date, stage, entered, lost, base_entered, base_lost, round_even(z * 10000, 0) / 10000 AS z_stat, coalesce(z > 3, false) AS alert FROM z
+"""

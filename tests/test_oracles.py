@@ -13,6 +13,7 @@ MODULES = [
     "sparkfunnel.plans.funnel_jobs",
     "sparkfunnel.plans.experiment_jobs",
     "sparkfunnel.plans.order_jobs",
+    "sparkfunnel.plans.revenue_jobs",
     "sparkfunnel.plans.event_jobs",
     "sparkfunnel.plans.session_jobs",
     "sparkfunnel.plans.model_jobs",
