@@ -7,7 +7,8 @@ texts (``blocks``) to keep the arrays small; a single text longer than a block f
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,22 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
+def frees_memory(run: Callable) -> Callable:
+    """``run``, a function over the record batches of a task, that also gives freed memory back to the system
+    at the end.  Spark keeps Python workers for later tasks, so what they hold would be missing in
+    stages that run on the JVM only."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+            if trim is not None:
+                trim(0)
+
+    return task
+
+
 def _byte_set(inside) -> np.ndarray:
     table = np.zeros(256, bool)
     table[[b for b in range(256) if inside(b)]] = True

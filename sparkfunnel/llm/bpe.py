@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from sparkfunnel.llm.arrays import blocks, words
+from sparkfunnel.llm.arrays import blocks, frees_memory, words
 
 WORD_END = "</w>"
 #: White space beyond ASCII, as Unicode defines it.
@@ -229,7 +229,7 @@ def _apply(docs: DataFrame, path: str, text_col: str, added: list[T.StructField]
                     [*part.columns, *(pa.array(v, to_arrow_type(f.dataType)) for v, f in zip(new, added))],
                     [*part.schema.names, *(f.name for f in added)])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *added]))
+    return docs.mapInArrow(frees_memory(run), T.StructType([*docs.schema.fields, *added]))
 
 
 def encode_texts(docs: DataFrame, path: str, text_col: str = "text") -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkfunnel.functions import keyed_uniform
-from sparkfunnel.llm.arrays import blocks
+from sparkfunnel.llm.arrays import blocks, frees_memory
 
 UNKNOWN = "und"
 #: Letters are a-z and every byte of a character beyond ASCII; all else separates words.
@@ -161,7 +161,7 @@ def identify_languages(docs: DataFrame, known: LanguageFilter, text_col: str = "
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)],
                                              [*batch.schema.names, "lang_pred", "score"])
 
-    return docs.mapInArrow(predict, schema)
+    return docs.mapInArrow(frees_memory(predict), schema)
 
 
 def in_training(key: str = "doc_id") -> Column:

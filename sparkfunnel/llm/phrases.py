@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfunnel.llm.arrays import ALPHANUMERIC, UNCASED, blocks, words
+from sparkfunnel.llm.arrays import ALPHANUMERIC, UNCASED, blocks, frees_memory, words
 from sparkfunnel.sources.writers import stored
 
 SHARD_BYTES = 1 << 20
@@ -66,7 +66,7 @@ def build_index(docs: DataFrame, job: str, terms: np.ndarray | None = None) -> D
                 yield pa.RecordBatch.from_arrays([pa.array([p.tobytes()], pa.binary()) for p in parts],
                                                  ["ids", "firsts", "terms", "counts", "positions"])
 
-    return stored(docs.select("doc_id", "text").mapInArrow(index, _INDEX), job)
+    return stored(docs.select("doc_id", "text").mapInArrow(frees_memory(index), _INDEX), job)
 
 
 class _Shard:
@@ -161,7 +161,7 @@ def search(index: DataFrame, phrases: Phrases, within: int | None = None) -> Dat
                     [pa.array(shard.ids), pa.array(np.diff(shard.firsts) - 1), pa.ListArray.from_arrays(pa.array(edges), matches)],
                     ["doc_id", "n_words", "matches"])
 
-    return index.mapInArrow(run, "doc_id long, n_words long, matches array<struct<start:int,length:int,item_id:long>>")
+    return index.mapInArrow(frees_memory(run), "doc_id long, n_words long, matches array<struct<start:int,length:int,item_id:long>>")
 
 
 def item_phrases(items: pa.Table, length: int = 10) -> Phrases:

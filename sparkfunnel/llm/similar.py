@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfunnel.llm.arrays import UNCASED, blocks, mix, ngrams, run_hashes, utf8, words
+from sparkfunnel.llm.arrays import UNCASED, blocks, frees_memory, mix, ngrams, run_hashes, utf8, words
 from sparkfunnel.llm.joins import few_ids
 from sparkfunnel.operators.components import connected_components
 from sparkfunnel.sources.writers import stored
@@ -85,7 +85,7 @@ def frequent_grams(docs: DataFrame, n: int) -> np.ndarray:
         top = np.argsort(-counts, kind="stable")[:_REPORTED]
         yield pa.RecordBatch.from_arrays([pa.array(keys[top].view(np.int64)), pa.array(counts[top])], ["gram", "n"])
 
-    return _most_frequent(docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
+    return _most_frequent(docs.select("text").mapInArrow(frees_memory(count), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")))
 
 
 def _crowded_grams(sets: DataFrame) -> np.ndarray:
@@ -127,7 +127,7 @@ def _prefixes(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> Da
                      lists(keys[kept].view(np.int64), first), lists(np.minimum(parts, 127).astype(np.int8), np.full(end - start, _PARTS))],
                     ["doc_id", "n_shingles", "node", "prefix", "parts"])
 
-    return docs.mapInArrow(prefix, "doc_id long, n_shingles long, node long, prefix array<long>, parts array<tinyint>")
+    return docs.mapInArrow(frees_memory(prefix), "doc_id long, n_shingles long, node long, prefix array<long>, parts array<tinyint>")
 
 
 def _compare(pairs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -150,7 +150,7 @@ def _compare(pairs: DataFrame, n: int, percent: int) -> DataFrame:
                 hit = pa.array(100 * shared >= percent * union)
                 yield pa.RecordBatch.from_arrays([part.column("a").filter(hit), part.column("b").filter(hit)], ["a", "b"])
 
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(frees_memory(compare), "a long, b long")
 
 
 def _similar_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
