@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfunnel.config import new_run_dir
+from sparkfunnel.functions.text import normalized
 from sparkfunnel.ml import features as ft
 from sparkfunnel.ml import metrics as mt
 from sparkfunnel.ml import models as md
 from sparkfunnel.ml import registry, training
 from sparkfunnel.ml.attributions import attributions, load_trees
 from sparkfunnel.ml.models import score
+from sparkfunnel.ml.odds import odds_ratios
 from sparkfunnel.ml.oversample import smote
 from sparkfunnel.plans.common import CURRENT_SESSIONS_SQL, sessions
 from sparkfunnel.sources.writers import read_back, stored, write_table
@@ -355,3 +357,19 @@ def model_explanation(spark: SparkSession, base: str) -> DataFrame:
     means = att.groupBy("feature").agg(F.avg(F.abs("attribution")).alias("mean_abs_attribution"))
     w = Window.orderBy(F.desc("mean_abs_attribution"), F.asc("feature"))
     return means.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+#: Seconds of loading beyond which a session counts as slow.
+SLOW_LOAD = 4
+_FLAGS = ["is_new_user", "has_coupon", "is_weekend"]
+
+
+def dropoff_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """How much device, traffic source, price range, slow loading and the session's flags each raise the odds that a
+    session ends without an order, the others held equal, to decide what to fix first."""
+    level = lambda c: F.coalesce(c, F.lit(ft.MISSING)).alias
+    factors = rows(spark, base).select(
+        level(normalized("device"))("device"), level(normalized("utm_source"))("utm_source"), level(F.col("price_range"))("price_range"),
+        *(level(F.col(c).cast("string"))(c) for c in _FLAGS), (F.col("load_time_s") > SLOW_LOAD).cast("int").cast("string").alias("slow_load"),
+        (1 - F.col(ft.LABEL)).alias("dropped"))
+    return odds_ratios(factors, [c for c in factors.columns if c != "dropped"], "dropped")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkfunnel.config import new_run_dir
 from sparkfunnel.functions.numeric import round_half_even, safe_div
 from sparkfunnel.functions.text import normalized
+from sparkfunnel.ml.forecast import forecast_purchases
 from sparkfunnel.operators import cohort as co
 from sparkfunnel.operators import rfm
 from sparkfunnel.operators.attribution import with_touches
@@ -424,3 +425,9 @@ g AS (
 )
 SELECT *, lag(segment) OVER (PARTITION BY shopper_id ORDER BY reference_date) AS previous_segment FROM g
 """
+
+
+def purchase_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """The chance ``p_buy`` that each past buyer buys again within 30 days, to choose whom to win back: for the day after
+    the latest purchase, and for 30 days before it as a backtest, with what happened in ``bought``."""
+    return forecast_purchases(purchases(spark, base).select("shopper_id", F.col("purchase_date").alias("day")))
