@@ -103,7 +103,7 @@ def test_gap_sessions_match_sequential_scan(spark):
 
 
 def test_nearest_neighbours_exact(spark, tmp_path):
-    from sparkfunnel.ml.oversample import nearest_neighbours
+    from sparkfunnel.ml.neighbours import nearest_neighbours
 
     rng = np.random.default_rng(11)
     pts = rng.normal(size=(400, 3)).round(1)  # rounding creates distance ties
@@ -121,6 +121,25 @@ def test_nearest_neighbours_exact(spark, tmp_path):
         assert got == want, i
 
 
+@pytest.mark.parametrize("rows, block", [(1, 10), (4, 10), (700, 10), (700, 3)])
+def test_neighbours_of_repeated_and_crowded_points(spark, rows, block):
+    """A third of all rows is one point, another third shares one coordinate, and most distances tie."""
+    from sparkfunnel.ml.neighbours import nearest_neighbours
+
+    rng = np.random.default_rng(8)
+    pts = rng.integers(0, 12, (rows, 3)).astype(float)
+    pts[::3] = 5.0
+    pts[1::3, 0] = 11.0
+    ids = rng.permutation(rows * 3)[:rows]
+    frame = spark.createDataFrame([(int(i), *map(float, p)) for i, p in zip(ids, pts)] + [(10**6, None, 1.0, 1.0)], "id long, a double, b double, c double")
+    found = nearest_neighbours(frame, "id", ["a", "b", "c"], k=5, block_rows=block).toPandas().sort_values(["qid", "j"]).groupby("qid").nid.apply(list).to_dict()
+    expected = {}
+    for i, p in zip(ids, pts):
+        d = ((pts - p) ** 2).sum(axis=1)
+        expected[i] = [n for n in ids[np.lexsort((ids, d))] if n != i][:5]
+    assert found == {i: n for i, n in expected.items() if n}
+
+
 def test_smote_balances_and_stays_between_neighbours(spark, tmp_path):
     from sparkfunnel.ml.features import CODED, KEY, LABEL
     from sparkfunnel.ml.oversample import smote
