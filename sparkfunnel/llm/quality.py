@@ -122,29 +122,40 @@ def fit_attention(features: np.ndarray, edges: np.ndarray, labels: np.ndarray, h
     return AttentionModel(mean, scale, w)
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, docs_per_label: int = 2000) -> AttentionModel:
+def _same_for_all(labels: np.ndarray) -> AttentionModel:
+    """A model that scores every text with the mean label, or one half without labels."""
+    share = labels.mean() if len(labels) else 0.5
+    shapes = {"encode": (FEATURES, 1), "encode_bias": 1, "attend": (1, 1), "gate": (1, 1), "weigh": 1, "out": 1}
+    bias = np.log(np.maximum(share, 1e-15)) - np.log(np.maximum(1 - share, 1e-15))
+    return AttentionModel(np.zeros(FEATURES), np.ones(FEATURES), {k: np.zeros(v) for k, v in shapes.items()} | {"bias": bias})
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, docs_per_label: int = 2000, passages_per_doc: int = 200) -> AttentionModel:
     """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, quality`` 0 or 1).
 
-    About ``docs_per_label`` documents of each label are used, picked by a hash of their id; their
-    passage statistics are brought to the driver, where the small network is fitted.
+    About ``docs_per_label`` documents of each label are used, picked by a hash of their id, and of each at most
+    ``passages_per_doc`` passages, evenly spaced.  Their statistics are brought to the driver, where the
+    small network is fitted.  Without texts of both labels every text gets the same score: the label
+    that there is, or one half.
     """
     labels = labels.select("doc_id", "quality").where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     sizes = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
-    if len(sizes) < 2:
-        raise ValueError("both labels are needed to learn from")
-    share = F.when(F.col("quality") == 1, docs_per_label / sizes[1]).otherwise(docs_per_label / sizes[0])
+    share = F.when(F.col("quality") == 1, docs_per_label / sizes.get(1, 1)).otherwise(docs_per_label / sizes.get(0, 1))
     sample = docs.select("doc_id", "text").join(F.broadcast(labels.where(keyed_uniform("doc_id", "quality sample") < share)), "doc_id")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, features, edges in passages(batch.column("text")):
-                raw = [features[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+                raw = [features[a:b:max(1, -(-(b - a) // passages_per_doc))].tobytes() for a, b in zip(edges, edges[1:])]
                 yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(start, end - start) for c in ("doc_id", "quality")), pa.array(raw, pa.binary())],
                                                  ["doc_id", "quality", "bag"])
 
     rows = sample.mapInArrow(encode, "doc_id long, quality int, bag binary").toArrow().sort_by("doc_id")
     bags = [np.frombuffer(b, np.float32).reshape(-1, FEATURES) for b in rows.column("bag").to_pylist()]
-    return fit_attention(np.concatenate(bags), np.append(0, np.cumsum([len(b) for b in bags])), rows.column("quality").to_numpy())
+    known = rows.column("quality").to_numpy()
+    if len(np.unique(known)) < 2 or not any(map(len, bags)):
+        return _same_for_all(known)
+    return fit_attention(np.concatenate(bags), np.append(0, np.cumsum([len(b) for b in bags])), known)
 
 
 def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
