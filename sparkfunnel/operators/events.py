@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkfunnel.functions.text import json_string_member, normalized
 from sparkfunnel.operators.stages import Ladder
+from sparkfunnel.sources.writers import stored
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
@@ -33,6 +34,13 @@ def staged_events(events: DataFrame, ladder: Ladder) -> DataFrame:
     return with_event_stage(dedupe_events(events), ladder).where(F.col("step_idx").isNotNull())
 
 
+def staged_steps(events: DataFrame, ladder: Ladder) -> DataFrame:
+    """``event_id, visitor_id, ts, step_idx`` of the events that map to a stage, each event once.  Stages come first,
+    so that copies are dropped without carrying or sorting any text."""
+    staged = with_event_stage(events, ladder).where(F.col("step_idx").isNotNull())
+    return dedupe_events(staged.select("event_id", "visitor_id", "ts", "step_idx"))
+
+
 def with_exit_reason(events: DataFrame, props_col: str = "props") -> DataFrame:
     """``exit_reason``: the string member of the JSON object in ``props``, else NULL."""
     return events.withColumn("exit_reason", json_string_member(props_col, "exit_reason"))
@@ -178,16 +186,19 @@ def stage_moves(staged: DataFrame, ladder: Ladder, gap_seconds: int = 1800) -> D
     """Moves between the stages of gap sessions: ``from_stage, to_stage, moves``, the last stage of a
     session followed by ``exit``.  Successive events of one stage are one stay.
 
-    The stage before an event comes from its own time chunk of the visitor, or for the first event
-    of a chunk from a summary with one row per chunk, so a stay may span chunks.
+    All that counts is the next event of the visitor: one after a longer gap, or none, is an exit.  It is found
+    inside the event's own time chunk; only the first and last events of chunks are ordered per visitor.
     """
-    ev = assign_gap_sessions(staged, gap_seconds)
+    ev = staged.select("visitor_id", "event_id", epoch_micros("ts").alias("_us"), F.col("step_idx").alias("a")).dropna(subset=["visitor_id", "_us"])
+    ev = ev.withColumn("_chunk", F.floor(F.col("_us") / F.lit(3600 * 1_000_000)))
     inside = Window.partitionBy("visitor_id", "_chunk").orderBy("_us", "event_id")
-    latest = F.max_by("step_idx", F.struct("_us", "event_id"))
-    chunks = ev.groupBy("visitor_id", "_chunk").agg(latest.alias("_end"))
-    chunks = chunks.select("visitor_id", "_chunk", F.lag("_end").over(Window.partitionBy("visitor_id").orderBy("_chunk")).alias("_carried_step"))
-    ev = ev.withColumn("_before", F.lag("step_idx").over(inside)).join(chunks, ["visitor_id", "_chunk"])
-    moves = ev.where(F.col("_start").isNull()).select(F.coalesce("_before", "_carried_step").alias("a"), F.col("step_idx").alias("b")).where("a <> b")
-    exits = ev.groupBy("visitor_id", "_sess").agg(latest.alias("a")).select("a", F.lit(None).cast("int").alias("b"))
-    counts = moves.groupBy("a", "b").agg(F.count("*").alias("moves")).union(exits.groupBy("a", "b").agg(F.count("*").alias("moves")))
+    following = F.lead(F.struct("_us", "a"))
+    ev = stored(ev.select("visitor_id", "event_id", "_us", "a", following.over(inside).alias("_next"), F.lag("_us").over(inside).isNull().alias("_first")), "stage-moves")
+    across = Window.partitionBy("visitor_id").orderBy("_us", "event_id")
+    edges = ev.where(F.col("_first") | F.col("_next").isNull()).withColumn("_later", following.over(across))
+    last = edges.where(F.col("_next").isNull()).select("_us", "a", F.col("_later").alias("_next"))
+    each = ev.where(F.col("_next").isNotNull()).select("_us", "a", "_next").union(last)
+    stays = F.col("_next._us") - F.col("_us") <= F.lit(gap_seconds * 1_000_000)
+    moves = each.select("a", F.when(stays, F.col("_next.a")).alias("b")).where("b IS NULL OR a <> b")
+    counts = moves.groupBy("a", "b").agg(F.count("*").alias("moves"))
     return counts.select(ladder.stage_name(F.col("a")).alias("from_stage"), F.coalesce(ladder.stage_name(F.col("b")), F.lit("exit")).alias("to_stage"), "moves")

@@ -258,7 +258,7 @@ def stage_transitions(spark: SparkSession, base: str, gap_minutes: int = 30) ->
     """How visitors move between funnel stages within a session, steps back and exits included: ``moves``
     and their ``share`` of all moves out of ``from_stage``, to see where visits loop or end."""
     stages = ladder(spark, base)
-    moves = evo.stage_moves(evo.staged_events(read_site_events(spark, base), stages), stages, gap_minutes * 60)
+    moves = evo.stage_moves(evo.staged_steps(read_site_events(spark, base), stages), stages, gap_minutes * 60)
     out_of = Window.partitionBy("from_stage")
     return moves.select("*", (F.col("moves") / F.sum("moves").over(out_of)).alias("share"))
 

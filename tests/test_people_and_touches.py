@@ -2,11 +2,12 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from sparkfunnel.operators.attribution import with_touches
-from sparkfunnel.operators.events import stage_moves
+from sparkfunnel.operators.events import stage_moves, staged_steps
 from sparkfunnel.operators.identities import people
 from sparkfunnel.operators.stages import Ladder
 
@@ -61,3 +62,27 @@ def test_stays_span_time_chunks(spark):
     found = {(r["from_stage"], r["to_stage"]): r["moves"] for r in stage_moves(staged, ladder).collect()}
     assert found == {("a", "b"): 1, ("b", "a"): 1, ("a", "exit"): 1, ("a", "c"): 1, ("c", "b"): 1, ("b", "exit"): 1}
     assert stage_moves(staged.where(F.lit(False)), ladder).count() == 0
+
+
+def test_moves_need_no_join_of_events_and_no_sorted_texts(spark, capsys):
+    rng = random.Random(5)
+    rows = [(k, rng.randrange(4), START + dt.timedelta(minutes=rng.randrange(3000)), rng.randrange(3)) for k in range(600)]
+    types = [[" X", "x"], ["y", "Y "], ["z", "Z"]]
+    ladder = Ladder(tuple((i, name, (kinds[1].strip().lower(),), ()) for i, (name, kinds) in enumerate(zip("abc", types))))
+    given = [(k, v, t, types[s][k % 2]) for k, v, t, s in rows] + [(-1, 0, START, "other")]
+    events = spark.createDataFrame(given + given[::7], "event_id long, visitor_id long, ts timestamp_ntz, event_type string")
+    staged = staged_steps(events, ladder)
+    moves = stage_moves(staged, ladder)
+    found = {(r["from_stage"], r["to_stage"]): r["moves"] for r in moves.collect()}
+    wanted = Counter()
+    for v in range(4):
+        own = sorted((t, k, s) for k, w, t, s in rows if w == v)
+        for (t, _, s), after in zip(own, [*own[1:], None]):
+            to = "abc"[after[2]] if after and after[0] - t <= dt.timedelta(minutes=30) else "exit"
+            wanted["abc"[s], to] += to != "abc"[s]
+    assert found == {k: n for k, n in wanted.items() if n}
+    capsys.readouterr()
+    staged.explain()
+    moves.explain()
+    plans = capsys.readouterr().out
+    assert "HashAggregate" in plans and "SortAggregate" not in plans and "Join" not in plans
