@@ -1,6 +1,7 @@
 """Model training, saving, scoring and explanation on the smallest tables."""
 
 import os
+import threading
 
 import numpy as np
 import pytest
@@ -116,3 +117,16 @@ def test_areas_of_groups_over_many_score_ranges(spark, monkeypatch):
             pos, neg = ([s for h, s, y in data if h == g and y == k] for k in (1, 0))
             wins = sum((a > b) + (a == b) / 2 for a in pos for b in neg)
             assert found[g] == (pytest.approx(wins / len(pos) / len(neg)) if neg else None)
+
+
+def test_missing_models_are_fitted_side_by_side(spark, base, monkeypatch):
+    together = threading.Barrier(3, timeout=20)
+
+    def fit(*args):
+        together.wait()
+        return 0.5
+
+    monkeypatch.setattr(model_jobs.training, "fit_model", fit)
+    monkeypatch.setattr(model_jobs, "_prepared", lambda *a: ("rows made up for this test", "no folder"))
+    found, _ = model_jobs.trained(spark, base, "logistic", "forest", "boosted")
+    assert {n: r["test_auc"] for n, r in found.items()} == {"logistic": 0.5, "forest": 0.5, "boosted": 0.5}
